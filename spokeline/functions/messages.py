@@ -20,9 +20,18 @@ _RAW_FIELDS_SCHEMA = T.StructType(
 _BARE_NAN = '"NaN"'
 
 
+# JSON writing: explicit nulls, and times in the zone-less layout they were read in.
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
 def json_value(struct: Column) -> Column:
     """UTF-8 JSON bytes of a struct, nulls written explicitly, non-ASCII unescaped."""
-    return F.encode(F.to_json(struct, {"ignoreNullFields": "false"}), "UTF-8")
+    return F.encode(F.to_json(struct, _JSON_OPTIONS), "UTF-8")
 
 
 def utf8_text(b: Column) -> Column:

@@ -63,13 +63,20 @@ def _publishable(messages: DataFrame) -> DataFrame:
     )
 
 
-def publish(messages: DataFrame, transport: Transport, options: dict = None) -> None:
-    """Append ``topic, key, value`` messages to their topics (batch)."""
+def publish(messages: DataFrame, transport: Transport, options: dict = None, rows_per_flush: int = None) -> None:
+    """Append ``topic, key, value`` messages to their topics (batch).
+
+    ``rows_per_flush`` bounds the messages of one committed file on the file
+    transport; on Kafka the producer batches by its own ``kafka.*`` options.
+    """
     if transport.kind == "kafka":
         (messages.select("topic", "key", "value").write.format("kafka")
          .options(**transport.options).options(**(options or {})).save())
         return
-    _publishable(messages).write.mode("append").partitionBy("topic").parquet(transport.path)
+    writer = _publishable(messages).write.mode("append").partitionBy("topic")
+    if rows_per_flush:
+        writer = writer.option("maxRecordsPerFile", str(rows_per_flush))
+    writer.parquet(transport.path)
 
 
 def publish_stream(messages: DataFrame, transport: Transport, checkpoint: str, options: dict = None):
