@@ -73,16 +73,16 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_roundtrip(spark, report, work_dir(spark, "top3_stations_per_day") + "/report", TOP3_SCHEMA)
 
 
-def land_trips(raw: DataFrame, table_dir: str, quarantine_dir: str, files_per_day: int = 8) -> None:
+def land_trips(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Write valid trips partitioned by ``start_date`` and rejected rows to a quarantine folder.
 
-    Both outputs are replaced on a rerun. Rows are spread over up to
-    ``files_per_day`` writers per day by a hash of the row, so one busy day
-    is written by several tasks rather than one.
+    Both outputs are replaced on a rerun. Rows are grouped by day with a
+    rebalance hint: adaptive execution splits an oversized day over several
+    writers and packs quiet days together, so files stay near the advisory
+    partition size whether a day is busy or not.
     """
     valid = trips.parse_trips(raw).withColumn("start_date", _start_date())
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in valid.columns]), F.lit(files_per_day))
-    (valid.repartition("start_date", salt)
+    (valid.hint("rebalance", "start_date")
      .write.mode("overwrite").partitionBy("start_date").parquet(table_dir))
     trips.rejected_trips(raw).write.mode("overwrite").parquet(quarantine_dir)
 
