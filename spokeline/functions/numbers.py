@@ -11,13 +11,13 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Decimal number: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Leading or trailing white space.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters trimmed from both ends of a number cell.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def is_blank_cell(c: Column) -> Column:
@@ -40,18 +40,6 @@ def grouped_double(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
-def cell_long_or_bad(c: Column):
-    """(value, bad) for an integer cell: blank cells are valid nulls."""
-    v = strict_long(c)
-    return v, ~is_blank_cell(c) & v.isNull()
-
-
-def cell_double_or_bad(c: Column):
-    """(value, bad) for a comma-grouped decimal cell: blank cells are valid nulls."""
-    v = grouped_double(c)
-    return v, ~is_blank_cell(c) & v.isNull()
-
-
 def whole_number(c: Column) -> Column:
     """BIGINT of text whose trimmed value is a whole number within 64 bits.
 

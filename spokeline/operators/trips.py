@@ -13,7 +13,7 @@ All of it is one projection per row: no shuffle, no Python.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.numbers import cell_double_or_bad, cell_long_or_bad, grouped_double, strict_long
+from spokeline.functions.numbers import grouped_double, is_blank_cell, strict_long
 from spokeline.functions.times import start_date
 from spokeline.schemas import (
     DECIMAL_FIELDS, INTEGER_FIELDS, NUMERIC_FIELDS_IN_ORDER, TRIP_COLUMNS,
@@ -30,24 +30,30 @@ def require_trip_columns(raw: DataFrame) -> None:
 
 
 def _checked(raw: DataFrame, keep=()) -> DataFrame:
-    """Typed ingest fields plus the name of the first numeric field that fails."""
+    """Typed ingest fields plus the name of the first numeric field that fails.
+
+    Typed values are computed once, in their own projection; validity is
+    then a null test on them, so no parse runs twice per cell.
+    """
     require_trip_columns(raw)
-    typed, bad = {}, {}
-    for c in TRIP_COLUMNS:
-        if c in INTEGER_FIELDS:
-            typed[c], bad[c] = cell_long_or_bad(F.col(c))
-        elif c in DECIMAL_FIELDS:
-            typed[c], bad[c] = cell_double_or_bad(F.col(c))
-        else:
-            typed[c] = F.coalesce(F.col(c), F.lit(""))
+    typed = raw.select(
+        *[F.col(k) for k in keep],
+        *[F.col(c) for c in TRIP_COLUMNS],
+        *[
+            (strict_long(F.col(c)) if c in INTEGER_FIELDS else grouped_double(F.col(c))).alias(f"_v_{c}")
+            for c in NUMERIC_FIELDS_IN_ORDER
+        ],
+    )
+    bad = {c: ~is_blank_cell(F.col(c)) & F.col(f"_v_{c}").isNull() for c in NUMERIC_FIELDS_IN_ORDER}
     first_bad = F.coalesce(*[F.when(bad[c], F.lit(c)) for c in NUMERIC_FIELDS_IN_ORDER])
     bad_value = F.coalesce(*[F.when(bad[c], F.col(c)) for c in NUMERIC_FIELDS_IN_ORDER])
-    return raw.select(
-        *[F.col(k) for k in keep],
-        *[typed[c].alias(c) for c in TRIP_COLUMNS],
-        first_bad.alias(_BAD_FIELD),
-        bad_value.alias("_bad_value"),
-        F.col("trip_id").alias("_raw_trip_id"),
+    out = [
+        F.col(f"_v_{c}").alias(c) if c in NUMERIC_FIELDS_IN_ORDER else F.coalesce(F.col(c), F.lit("")).alias(c)
+        for c in TRIP_COLUMNS
+    ]
+    return typed.select(
+        *[F.col(k) for k in keep], *out,
+        first_bad.alias(_BAD_FIELD), bad_value.alias("_bad_value"), F.col("trip_id").alias("_raw_trip_id"),
     )
 
 

@@ -7,6 +7,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    A large table already arrives in at least as many splits as there are
+    cores, and is returned unchanged, so the extra shuffle only ever moves an
+    input smaller than one split per core. A small file with one row group
+    would otherwise put all per-row parsing on a single core.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
