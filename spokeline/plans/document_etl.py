@@ -20,18 +20,22 @@ def documents_in_hour(docs: DataFrame, hour: datetime) -> DataFrame:
     return docs.where((F.col("arrived_at") >= F.lit(hour)) & (F.col("arrived_at") < F.lit(hour + timedelta(hours=1))))
 
 
-def load_summary(flat: DataFrame) -> dict:
+def load_summary(flat: DataFrame, max_levels: int = 100) -> dict:
     """Shape, column names, mean score text and level counts of a flat table.
 
-    Every value is an aggregate of bounded size: one row, or one row per level.
+    Each value is a small aggregate; the level list brought to the driver for
+    printing holds at most ``max_levels`` of the most frequent levels, and
+    ``n_levels`` says how many there are in all.
     """
     shape = documents.table_shape(flat).first()
     score = documents.average_score(flat).first()
-    levels = [(r["level"], r["count"]) for r in documents.level_distribution(flat).collect()]
+    dist = documents.level_distribution(flat)
+    levels = [(r["level"], r["count"]) for r in dist.limit(max_levels).collect()]
+    n_levels = len(levels) if len(levels) < max_levels else dist.count()
     return {
         "n_rows": shape["n_rows"], "n_columns": shape["n_columns"],
         "columns": list(shape["column_names"]),
-        "avg_score_text": score["avg_score_text"], "levels": levels,
+        "avg_score_text": score["avg_score_text"], "levels": levels, "n_levels": n_levels,
     }
 
 
@@ -42,6 +46,8 @@ def print_summary(summary: dict) -> None:
     print("[LOAD] Level distribution:")
     for level, n in summary["levels"]:
         print(f"  {level} {n}")
+    if summary["n_levels"] > len(summary["levels"]):
+        print(f"  ... {summary['n_levels'] - len(summary['levels'])} more levels")
 
 
 def run_hourly_etl(spark: SparkSession, docs: DataFrame, hour: datetime, output: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,9 @@ def run_trip_reports(spark: SparkSession, csv_path: str, out_dir: str) -> DataFr
     rows = []
     for name in REPORT_NAMES:
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv_report(built[name], path)
-        n = spark.read.option("header", "true").csv(path).count()
+        written = Observation(name)
+        write_csv_report(built[name].observe(written, F.count(F.lit(1)).alias("n")), path)
+        n = written.get["n"]
         log.info("wrote %s: %d rows", name, n)
         rows.append((name, n))
     return spark.createDataFrame(rows, "report STRING, row_count BIGINT")
