@@ -122,3 +122,31 @@ def reports_from_cube(cube: DataFrame) -> dict:
         "top3_stations_per_day": rank_stations(day_station, "start_date", 3),
         "avg_duration_by_gender": by_gender.select("gender", _mean("s", "n").alias("avg_duration")),
     }
+
+
+def station_name_changes(prepared: DataFrame) -> DataFrame:
+    """Station ids seen under more than one name, one row per id and name.
+
+    Departures and arrivals both count as sightings of an (id, name) pair.
+    Returns ``station_id, station_name, first_day, last_day, sightings``;
+    names are compared exactly, so a trailing space or a case change is a
+    different name. Sightings aggregate map-side, and the check for several
+    names runs over the small (id, name) table.
+    """
+    sides = F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("station_name")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.col("to_station_name").alias("station_name")),
+    )
+    seen = (
+        prepared.select("start_date", F.inline(sides))
+        .where(F.col("station_id").isNotNull() & F.col("station_name").isNotNull())
+        .groupBy("station_id", "station_name")
+        .agg(F.min("start_date").alias("first_day"), F.max("start_date").alias("last_day"),
+             F.count(F.lit(1)).alias("sightings"))
+    )
+    names = Window.partitionBy("station_id")
+    return (
+        seen.withColumn("_names", F.count(F.lit(1)).over(names))
+        .where(F.col("_names") > 1)
+        .select("station_id", "station_name", "first_day", "last_day", "sightings")
+    )

@@ -174,3 +174,21 @@ TOP3_STATIONS_PER_DAY_SQL = _top_sql("start_date", "start_date", 3)
 TOP_STATIONS_PER_YEAR_MONTH_SQL = _top_sql("strftime(start_date, '%Y-%m')", "period", 1)
 
 AVG_DURATION_BY_GENDER_SQL = f"SELECT gender, avg(tripduration) AS avg_duration FROM ({PREPARED_TRIPS_SQL}) GROUP BY 1"
+
+
+def station_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids that appear under more than one name, with when each name was seen."""
+    return reports.station_name_changes(_prepared(spark, data_dir))
+
+
+STATION_NAME_CHANGES_SQL = f"""
+WITH s AS (
+  SELECT from_station_id AS station_id, from_station_name AS station_name, start_date FROM ({PREPARED_TRIPS_SQL})
+  UNION ALL
+  SELECT to_station_id, to_station_name, start_date FROM ({PREPARED_TRIPS_SQL})),
+g AS (
+  SELECT station_id, station_name, min(start_date) AS first_day, max(start_date) AS last_day,
+         CAST(count(*) AS BIGINT) AS sightings
+  FROM s WHERE station_id IS NOT NULL AND station_name IS NOT NULL GROUP BY 1, 2)
+SELECT station_id, station_name, first_day, last_day, sightings FROM g
+WHERE station_id IN (SELECT station_id FROM g GROUP BY 1 HAVING count(*) > 1)"""
