@@ -82,16 +82,12 @@ def land_trips(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     writers and packs quiet days together, so files stay near the advisory
     partition size whether a day is busy or not.
     """
-    valid = trips.parse_trips(raw).withColumn("start_date", _start_date())
+    valid = trips.parse_trips(raw).withColumn("start_date", start_date(F.col("start_time")))
     (valid.hint("rebalance", "start_date")
      .write.mode("overwrite").partitionBy("start_date").parquet(table_dir))
     trips.rejected_trips(raw).write.mode("overwrite").parquet(quarantine_dir)
 
 
-def _start_date():
-    return start_date(F.col("start_time"))
-
-
 LANDED_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("start_date", T.DateType())])
 
 

@@ -76,7 +76,7 @@ def avg_duration_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.avg_duration_by_gender(_prepared(spark, data_dir))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------
+# --- the same queries restated in SQL (DuckDB dialect), for tests ----------------
 # Each statement restates one query over the ``trip_rows`` table; tests compare
 # the DataFrame result with it.
 

@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the package's rules, used as brute-force references."""
+"""Plain-Python restatements of the package's rules, used as brute-force expectations."""
 
 import csv
 import json

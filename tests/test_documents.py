@@ -23,7 +23,7 @@ def _doc(path, records, md=MD, at="2024-01-01 00:05:00"):
     return (path, datetime.fromisoformat(at), md, records)
 
 
-def test_reference_document(spark):
+def test_five_record_sensor_document(spark):
     flat = documents.flatten_records(_docs(spark, [_doc("d1", FIVE)]))
     assert flat.columns == ["id", "name", "age", "score", "level", "source", "generated_at"]
     assert flat.count() == 5
