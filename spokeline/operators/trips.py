@@ -77,6 +77,11 @@ def rejected_trips(raw: DataFrame, keep=()) -> DataFrame:
     )
 
 
+def split_trips(raw: DataFrame, keep=()) -> tuple:
+    """``(valid, rejected)``: ``parse_trips`` and ``rejected_trips`` of the same rows."""
+    return parse_trips(raw, keep), rejected_trips(raw, keep)
+
+
 def ingest_counts(raw: DataFrame) -> DataFrame:
     """One row: ``total_sent`` (rows accepted) and ``errors`` (rows rejected), in one pass."""
     bad = _checked(raw).select(F.col(_BAD_FIELD).isNotNull().alias("bad"))
