@@ -17,6 +17,7 @@ from spokeline.streaming.ingest import ingest_csv_stream
 from tests.compare import assert_same_rows, spark_rows
 
 HEADER = "trip_id,start_time,end_time,bikeid,tripduration,from_station_id,from_station_name,to_station_id,to_station_name,usertype,gender,birthyear"
+# Trip lines made up for the test; the last two carry deliberately malformed cells.
 ROWS = [
     "1,2019-10-01 08:00:00,2019-10-01 08:10:00,5,600.0,1,A,2,B,Subscriber,Male,1980",
     '2,2019-10-01 09:00:00,2019-10-01 09:30:00,6,"1,800.0",1,A,3,C,Customer,,',

@@ -30,6 +30,7 @@ def _with(**cells):
 
 
 def test_ingest_parsing_rules(spark):
+    # Cells made up for the test, several deliberately malformed.
     rows = [
         _with(tripduration="1,500.0"),
         _with(tripduration="", birthyear=""),
