@@ -7,6 +7,14 @@ from spokeline.schemas import SENSOR_DOCUMENT_SCHEMA
 from spokeline.streaming.runner import run_available
 
 
+def _flatten_writer(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger: int):
+    reader = spark.readStream.schema(SENSOR_DOCUMENT_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    flat = flatten_records(reader.parquet(landing))
+    return flat.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+
+
 def incremental_document_etl(spark: SparkSession, landing: str, output: str, checkpoint: str,
                              files_per_trigger: int = None) -> DataFrame:
     """Flatten documents that arrived in ``landing`` since the last run and append the rows.
@@ -15,10 +23,16 @@ def incremental_document_etl(spark: SparkSession, landing: str, output: str, che
     runs and restarts, and the file sink commits each micro-batch atomically.
     Returns the output table so far.
     """
-    reader = spark.readStream.schema(SENSOR_DOCUMENT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    flat = flatten_records(reader.parquet(landing))
-    run_available(flat.writeStream.format("parquet").option("path", output)
-                  .option("checkpointLocation", checkpoint))
+    run_available(_flatten_writer(spark, landing, output, checkpoint, files_per_trigger))
     return spark.read.parquet(output)
+
+
+def schedule_document_etl(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                          every: str = "1 hour", files_per_trigger: int = None):
+    """Start the incremental flattening as a long-running query, one micro-batch per ``every``.
+
+    Runs that start late do not backfill missed intervals: each picks up what
+    arrived since the last one. Returns the running ``StreamingQuery``.
+    """
+    return (_flatten_writer(spark, landing, output, checkpoint, files_per_trigger)
+            .trigger(processingTime=every).start())

@@ -63,3 +63,20 @@ def test_paced_publish(spark, scratch):
     assert log.where(F.col("key").isNotNull()).count() == 0
     body = json.loads(bytes(log.first()["value"]).decode())
     assert body["gender"] is None
+
+
+def test_scheduled_document_etl(spark, scratch):
+    from datetime import datetime
+
+    from spokeline.schemas import SENSOR_DOCUMENT_SCHEMA
+    from spokeline.streaming.documents import schedule_document_etl
+
+    docs = spark.createDataFrame([("a", datetime(2024, 1, 1), ("s", "1", "g"), [(1, ("x", "1"), ("1", "A"))])],
+                                 SENSOR_DOCUMENT_SCHEMA)
+    docs.write.parquet(f"{scratch}/landing")
+    q = schedule_document_etl(spark, f"{scratch}/landing", f"{scratch}/flat", f"{scratch}/state", every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(f"{scratch}/flat").count() == 1
