@@ -80,3 +80,14 @@ def test_scheduled_document_etl(spark, scratch):
     finally:
         q.stop()
     assert spark.read.parquet(f"{scratch}/flat").count() == 1
+
+
+def test_consumer_with_nothing_received(spark, scratch):
+    from spokeline.operators.messages import decode_messages
+    from spokeline.sources.topics import subscribe
+
+    t = file_transport(f"{scratch}/topics")
+    publish(keyed_messages(_trips(spark, range(3)), ["Topic2"]), t)
+    got = consume_topic(spark, t, "Topic1", "g", f"{scratch}/out", f"{scratch}/state", print_rows=0)
+    assert got.count() == 0
+    assert got.columns == decode_messages(subscribe(spark, t, "Topic1")).columns
