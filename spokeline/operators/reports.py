@@ -9,7 +9,7 @@ the exchange (``WindowGroupLimit``).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeline.functions.times import year_month
+from spokeline.functions.times import start_date, year_month
 
 
 def trips_per_day(prepared: DataFrame) -> DataFrame:
@@ -150,3 +150,46 @@ def station_name_changes(prepared: DataFrame) -> DataFrame:
         .where(F.col("_names") > 1)
         .select("station_id", "station_name", "first_day", "last_day", "sightings")
     )
+
+
+def station_net_flow_per_day(prepared: DataFrame) -> DataFrame:
+    """Departures, arrivals and net inflow per day and station name.
+
+    A departure counts on its start day at the start station, an arrival on its
+    end day at the end station (days from valid ``yyyy-MM-dd HH:mm:ss`` times).
+    Returns ``day, station_name, departures, arrivals, net_inflow``. Events with
+    no day or no station are left out. Both events of a trip come from one
+    generator over the row, and counts aggregate map-side.
+    """
+    events = F.array(
+        F.struct(F.col("start_date").alias("day"), F.col("from_station_name").alias("station_name"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(start_date(F.col("end_time")).alias("day"), F.col("to_station_name").alias("station_name"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )
+    flows = (
+        prepared.select(F.inline(events))
+        .where(F.col("day").isNotNull() & F.col("station_name").isNotNull())
+        .groupBy("day", "station_name")
+        .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+    )
+    return flows.withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
+
+
+def duration_mismatches(prepared: DataFrame, tolerance_seconds: float = 60.0) -> DataFrame:
+    """Trips whose recorded duration differs from end minus start by more than the tolerance.
+
+    Both times must be valid ``yyyy-MM-dd HH:mm:ss`` text and the duration
+    non-null. Returns ``trip_id, start_time, end_time, tripduration,
+    elapsed_seconds, difference`` (recorded minus elapsed). The elapsed time is
+    the wall-clock difference of the two zone-less times.
+    """
+    valid = (F.col("start_date").isNotNull() & start_date(F.col("end_time")).isNotNull()
+             & F.col("tripduration").isNotNull())
+    elapsed = F.timestamp_diff(
+        "SECOND", F.col("start_time").try_cast("timestamp_ntz"), F.col("end_time").try_cast("timestamp_ntz")
+    )
+    rows = prepared.where(valid).select(
+        "trip_id", "start_time", "end_time", "tripduration", elapsed.alias("elapsed_seconds")
+    ).withColumn("difference", F.col("tripduration") - F.col("elapsed_seconds"))
+    return rows.where(F.abs(F.col("difference")) > F.lit(tolerance_seconds))

@@ -192,3 +192,35 @@ g AS (
   FROM s WHERE station_id IS NOT NULL AND station_name IS NOT NULL GROUP BY 1, 2)
 SELECT station_id, station_name, first_day, last_day, sightings FROM g
 WHERE station_id IN (SELECT station_id FROM g GROUP BY 1 HAVING count(*) > 1)"""
+
+
+def station_net_flow_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net inflow per day and station, for rebalancing bikes."""
+    return reports.station_net_flow_per_day(_prepared(spark, data_dir))
+
+
+def duration_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose recorded duration disagrees with their timestamps by more than a minute."""
+    return reports.duration_mismatches(_prepared(spark, data_dir))
+
+
+_END_DAY = _DAY.replace("start_time", "end_time")
+
+STATION_NET_FLOW_PER_DAY_SQL = f"""
+WITH p AS ({PREPARED_TRIPS_SQL.replace("FROM trip_rows", f", {_END_DAY} AS end_date FROM trip_rows")}),
+e AS (
+  SELECT start_date AS day, from_station_name AS station_name, 1 AS dep, 0 AS arr FROM p
+  UNION ALL
+  SELECT end_date, to_station_name, 0, 1 FROM p)
+SELECT day, station_name, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net_inflow
+FROM e WHERE day IS NOT NULL AND station_name IS NOT NULL GROUP BY 1, 2"""
+
+DURATION_MISMATCHES_SQL = f"""
+WITH p AS ({PREPARED_TRIPS_SQL.replace("FROM trip_rows", f", {_END_DAY} AS end_date FROM trip_rows")})
+SELECT trip_id, start_time, end_time, tripduration,
+       date_diff('second', CAST(start_time AS TIMESTAMP), CAST(end_time AS TIMESTAMP)) AS elapsed_seconds,
+       tripduration - date_diff('second', CAST(start_time AS TIMESTAMP), CAST(end_time AS TIMESTAMP)) AS difference
+FROM p
+WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND tripduration IS NOT NULL
+  AND abs(tripduration - date_diff('second', CAST(start_time AS TIMESTAMP), CAST(end_time AS TIMESTAMP))) > 60"""
