@@ -77,6 +77,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_trip_payload(messages)
 
 
+def decode_any(messages: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
+    """Decode JSON object payloads of any shape into ``fields``, a map of field name to text.
+
+    Strings arrive as their content and other values as their JSON text; a
+    bare NaN arrives as the text ``NaN``. ``corrupt`` marks payloads that are
+    null, empty or not one JSON object, whose ``fields`` are null.
+    """
+    text = utf8_text(F.col("value"))
+    fields = F.from_json(text, "map<string,string>")
+    parsed = messages.select(*keep, "key", "value", fields.alias("_m"))
+    corrupt = F.col("value").isNull() | (F.octet_length("value") == 0) | F.col("_m").isNull()
+    return parsed.select(
+        *keep, utf8_text(F.col("key")).alias("key"), corrupt.alias("corrupt"),
+        F.when(~corrupt, F.transform_values("_m", lambda k, v: F.when(v == '"NaN"', F.lit("NaN")).otherwise(v)))
+        .alias("fields"),
+    )
+
+
 def decoded_trips(messages: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """Non-corrupt decoded messages that carry a trip id."""
     return (
