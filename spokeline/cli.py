@@ -135,9 +135,11 @@ def run(spark: SparkSession, argv) -> object:
 
 
 def main(argv=None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    build_parser().parse_args(argv)
     spark = SparkSession.builder.appName("spokeline").getOrCreate()
     try:
-        run(spark, sys.argv[1:] if argv is None else argv)
+        run(spark, argv)
     finally:
         spark.stop()
 
