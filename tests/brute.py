@@ -102,16 +102,21 @@ def scan_csv(lines, columns):
     return out
 
 
+def _long(n):
+    return n if LONG_MIN <= n <= LONG_MAX else None
+
+
 def truncated(v):
+    """A number, or decimal text, truncated toward zero; None beyond 64 bits."""
     if v is None or isinstance(v, bool):
         return None
     if isinstance(v, (int, float)):
         if isinstance(v, float) and (math.isnan(v) or math.isinf(v)):
             return None
-        return int(Decimal(str(v)).to_integral_value(rounding="ROUND_DOWN"))
+        return _long(int(Decimal(str(v)).to_integral_value(rounding="ROUND_DOWN")))
     t = strip(v)
     if DECIMAL.fullmatch(t):
-        return int(Decimal(t).to_integral_value(rounding="ROUND_DOWN"))
+        return _long(int(Decimal(t).to_integral_value(rounding="ROUND_DOWN")))
     return None
 
 
