@@ -193,3 +193,20 @@ def duration_mismatches(prepared: DataFrame, tolerance_seconds: float = 60.0) ->
         "trip_id", "start_time", "end_time", "tripduration", elapsed.alias("elapsed_seconds")
     ).withColumn("difference", F.col("tripduration") - F.col("elapsed_seconds"))
     return rows.where(F.abs(F.col("difference")) > F.lit(tolerance_seconds))
+
+
+def trips_per_hour_of_week(prepared: DataFrame) -> DataFrame:
+    """Departures per ISO weekday (1 = Monday ... 7 = Sunday) and start hour (0-23).
+
+    Trips without a valid start time are left out. At most 168 groups, each
+    aggregated map-side.
+    """
+    valid = prepared.where(F.col("start_date").isNotNull())
+    return (
+        valid.select(
+            (F.weekday("start_date") + 1).cast("int").alias("weekday"),
+            F.substring("start_time", 12, 2).cast("int").alias("hour"),
+        )
+        .groupBy("weekday", "hour")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )

@@ -224,3 +224,14 @@ SELECT trip_id, start_time, end_time, tripduration,
 FROM p
 WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND tripduration IS NOT NULL
   AND abs(tripduration - date_diff('second', CAST(start_time AS TIMESTAMP), CAST(end_time AS TIMESTAMP))) > 60"""
+
+
+def trips_per_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per weekday and start hour: the weekly demand cycle."""
+    return reports.trips_per_hour_of_week(_prepared(spark, data_dir))
+
+
+TRIPS_PER_HOUR_OF_WEEK_SQL = f"""
+SELECT CAST(isodow(start_date) AS INTEGER) AS weekday, CAST(substr(start_time, 12, 2) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS trips
+FROM ({PREPARED_TRIPS_SQL}) WHERE start_date IS NOT NULL GROUP BY 1, 2"""
