@@ -126,3 +126,29 @@ def prepare_report_columns(raw: DataFrame) -> DataFrame:
     """Only the four columns the reports read, typed as in ``prepare_trips``."""
     return prepare_trips(raw).select("start_date", "month", "from_station_name", "tripduration", "gender")
 
+
+
+def cell_quality(raw: DataFrame) -> DataFrame:
+    """Per trip field: cells that are null, empty, and (numeric fields) not parseable.
+
+    Returns ``field, null_cells, empty_cells, invalid_cells`` in file column
+    order; ``invalid_cells`` uses the ingest rules and is 0 for text fields.
+    One aggregate pass over the rows, then a 12-row unpivot.
+    """
+    require_trip_columns(raw)
+    aggs = []
+    for c in TRIP_COLUMNS:
+        cell = F.col(c)
+        if c in INTEGER_FIELDS:
+            invalid = ~is_blank_cell(cell) & strict_long(cell).isNull()
+        elif c in DECIMAL_FIELDS:
+            invalid = ~is_blank_cell(cell) & grouped_double(cell).isNull()
+        else:
+            invalid = F.lit(False)
+        aggs.append(F.struct(
+            F.lit(c).alias("field"),
+            F.count_if(cell.isNull()).cast("bigint").alias("null_cells"),
+            F.count_if(cell == "").cast("bigint").alias("empty_cells"),
+            F.count_if(invalid).cast("bigint").alias("invalid_cells"),
+        ).alias(c))
+    return raw.agg(*aggs).select(F.inline(F.array(*TRIP_COLUMNS)))

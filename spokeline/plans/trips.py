@@ -235,3 +235,18 @@ TRIPS_PER_HOUR_OF_WEEK_SQL = f"""
 SELECT CAST(isodow(start_date) AS INTEGER) AS weekday, CAST(substr(start_time, 12, 2) AS INTEGER) AS hour,
        CAST(count(*) AS BIGINT) AS trips
 FROM ({PREPARED_TRIPS_SQL}) WHERE start_date IS NOT NULL GROUP BY 1, 2"""
+
+
+def trip_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null, empty and unparseable cells per trip field of ``trip_rows``."""
+    return trips.cell_quality(_raw(spark, data_dir))
+
+
+TRIP_CELL_QUALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS field, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_cells, "
+    f"CAST(count(*) FILTER (WHERE {c} = '') AS BIGINT) AS empty_cells, "
+    f"CAST(count(*) FILTER (WHERE {_bad_sql(c) if c in _NUMERIC else 'false'}) AS BIGINT) AS invalid_cells "
+    f"FROM trip_rows"
+    for c in ["trip_id", "start_time", "end_time", "bikeid", "tripduration", "from_station_id", "from_station_name",
+              "to_station_id", "to_station_name", "usertype", "gender", "birthyear"]
+)
