@@ -7,7 +7,7 @@ Two readings exist:
   does not parse rejects the whole row, naming the first bad field;
 * reporting (``prepare_trips``): every row is kept and bad numbers become null.
 
-All of it is one projection per row: no shuffle, no Python.
+All of it is row-wise projection: no shuffle, no Python.
 """
 
 from pyspark.sql import DataFrame
