@@ -52,3 +52,28 @@ def test_document_summary_needs_no_shuffle(spark):
 
     docs = spark.createDataFrame([("d", datetime(2024, 1, 1), None, [])], SENSOR_DOCUMENT_SCHEMA)
     assert "Exchange" not in _plan(documents.per_document_summary(docs))
+
+
+def test_csv_read_scans_text_once_after_the_block_pass(spark, scratch):
+    import os
+
+    from spokeline.sources.csv import read_trip_csv
+
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/a.csv", "w") as f:
+        f.write(",".join(TRIP_COLUMNS) + "\n" + ",".join("1" for _ in TRIP_COLUMNS) + "\n")
+    p = _plan(read_trip_csv(spark, f"{scratch}/csv"))
+    assert p.count("FileScan text") == 1 and "BroadcastHashJoin" in p
+
+
+def test_hourly_filter_reaches_the_scan(spark, scratch):
+    from datetime import datetime
+
+    from spokeline.plans.document_etl import documents_in_hour
+    from spokeline.schemas import SENSOR_DOCUMENT_SCHEMA
+
+    spark.createDataFrame([("d", datetime(2024, 1, 1, 10, 5), None, [])], SENSOR_DOCUMENT_SCHEMA) \
+        .write.parquet(f"{scratch}/docs")
+    df = documents.flatten_records(documents_in_hour(spark.read.parquet(f"{scratch}/docs"), datetime(2024, 1, 1, 10)))
+    scan = [line for line in _plan(df).splitlines() if "FileScan parquet" in line][0]
+    assert "GreaterThanOrEqual(arrived_at" in scan and "LessThan(arrived_at" in scan
