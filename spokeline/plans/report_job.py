@@ -74,6 +74,12 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_roundtrip(spark, report, work_dir(spark, "top3_stations_per_day") + "/report", TOP3_SCHEMA)
 
 
+def landing_rows(raw: DataFrame) -> DataFrame:
+    """Valid trips with their start day, grouped by day for writing (rebalance hint)."""
+    valid = trips.parse_trips(raw).withColumn("start_date", start_date(F.col("start_time")))
+    return valid.hint("rebalance", "start_date")
+
+
 def land_trips(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Write valid trips partitioned by ``start_date`` and rejected rows to a quarantine folder.
 
@@ -82,9 +88,7 @@ def land_trips(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     writers and packs quiet days together, so files stay near the advisory
     partition size whether a day is busy or not.
     """
-    valid = trips.parse_trips(raw).withColumn("start_date", start_date(F.col("start_time")))
-    (valid.hint("rebalance", "start_date")
-     .write.mode("overwrite").partitionBy("start_date").parquet(table_dir))
+    landing_rows(raw).write.mode("overwrite").partitionBy("start_date").parquet(table_dir)
     trips.rejected_trips(raw).write.mode("overwrite").parquet(quarantine_dir)
 
 

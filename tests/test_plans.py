@@ -77,3 +77,20 @@ def test_hourly_filter_reaches_the_scan(spark, scratch):
     df = documents.flatten_records(documents_in_hour(spark.read.parquet(f"{scratch}/docs"), datetime(2024, 1, 1, 10)))
     scan = [line for line in _plan(df).splitlines() if "FileScan parquet" in line][0]
     assert "GreaterThanOrEqual(arrived_at" in scan and "LessThan(arrived_at" in scan
+
+
+def test_hot_keys_aggregate_before_the_shuffle(spark):
+    raw = _raw(spark)
+    counts = _plan(reports.station_counts(trips.prepare_trips(raw), "start_date"))
+    assert "partial_count" in counts
+    log = spark.createDataFrame([("T", 0, 1, None, b'{"trip_id": 1}')],
+                                "topic string, partition int, offset bigint, key binary, value binary") \
+        .selectExpr("*", "current_timestamp() AS timestamp")
+    latest = _plan(messages.latest_trip_per_id(log))
+    assert "partial_max" in latest
+
+
+def test_landing_write_is_rebalanced(spark):
+    from spokeline.plans.report_job import landing_rows
+
+    assert "REBALANCE_PARTITIONS_BY_COL" in _plan(landing_rows(_raw(spark)))
