@@ -169,3 +169,27 @@ def stamp_documents(docs: DataFrame, at=None) -> DataFrame:
 
 
 FLAT_COLUMNS = FLAT_RECORD_COLUMNS
+
+
+def late_documents(docs: DataFrame, max_delay_seconds: float = 3600.0, stamp_zone: str = "UTC") -> DataFrame:
+    """Documents that arrived more than ``max_delay_seconds`` after their stamp.
+
+    ``generated_at`` is zone-less text, read as wall-clock time in
+    ``stamp_zone``; documents with an unreadable stamp are left out. Returns
+    ``doc_path, source, generated_at, arrived_at, delay_seconds``. An hourly
+    load that does not backfill misses such documents when they land in a
+    later hour than the run that should have taken them.
+    """
+    ts = iso_local_time(F.col("metadata.generated_at"))
+    seconds = F.second(ts) + (F.date_format(ts, "SSSSSS").cast("int") / F.lit(1_000_000.0))
+    stamp = F.try_make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        seconds.cast("decimal(16,6)"), F.lit(stamp_zone),
+    )
+    delay = (F.unix_micros("arrived_at") - F.unix_micros(stamp)) / F.lit(1_000_000.0)
+    return (
+        docs.select("doc_path", F.col("metadata.source").alias("source"),
+                    F.col("metadata.generated_at").alias("generated_at"), "arrived_at",
+                    delay.alias("delay_seconds"))
+        .where(F.col("delay_seconds") > F.lit(max_delay_seconds))
+    )

@@ -89,3 +89,15 @@ def test_current_reading_order(spark):
     best = latest_per_key(readings, "id", documents.READING_ORDER, documents.FLAT_COLUMNS).first()
     assert best["name"] == "newer-pos"
     assert readings.where(F.col("_generated_ts").isNull()).count() == 1
+
+
+def test_late_documents_zone(spark):
+    docs = _docs(spark, [_doc("d", FIVE, md=("s", "1", "2024-01-01T10:00:00.250000"), at="2024-01-01 16:30:00")])
+    utc = documents.late_documents(docs).first()
+    assert utc["delay_seconds"] == pytest.approx(6.5 * 3600 - 0.25)
+    assert documents.late_documents(docs, stamp_zone="America/Chicago").count() == 0
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert documents.late_documents(docs).first()["delay_seconds"] == pytest.approx(6.5 * 3600 - 0.25)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
