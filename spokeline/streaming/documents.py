@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.operators.documents import flatten_records
 from spokeline.schemas import SENSOR_DOCUMENT_SCHEMA
-from spokeline.streaming.runner import run_available
+from spokeline.streaming.runner import read_sink, run_available
 
 
-def _flatten_writer(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger: int):
+def _flattened(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
     reader = spark.readStream.schema(SENSOR_DOCUMENT_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    flat = flatten_records(reader.parquet(landing))
+    return flatten_records(reader.parquet(landing))
+
+
+def _flatten_writer(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_trigger: int):
+    flat = _flattened(spark, landing, files_per_trigger)
     return flat.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
 
 
@@ -24,7 +28,7 @@ def incremental_document_etl(spark: SparkSession, landing: str, output: str, che
     Returns the output table so far.
     """
     run_available(_flatten_writer(spark, landing, output, checkpoint, files_per_trigger))
-    return spark.read.parquet(output)
+    return read_sink(spark, output, _flattened(spark, landing, files_per_trigger).schema)
 
 
 def schedule_document_etl(spark: SparkSession, landing: str, output: str, checkpoint: str,

@@ -91,3 +91,17 @@ def test_consumer_with_nothing_received(spark, scratch):
     got = consume_topic(spark, t, "Topic1", "g", f"{scratch}/out", f"{scratch}/state", print_rows=0)
     assert got.count() == 0
     assert got.columns == decode_messages(subscribe(spark, t, "Topic1")).columns
+
+
+def test_sinks_before_any_data(spark, scratch):
+    import os
+
+    from spokeline.streaming.documents import incremental_document_etl
+
+    t = file_transport(f"{scratch}/topics")
+    os.makedirs(f"{scratch}/topics")
+    assert land_topics(spark, t, ["Topic1"], f"{scratch}/table", f"{scratch}/state").count() == 0
+    side = consume_side_by_side(spark, t, {"a": "Topic1"}, f"{scratch}/side").collect()
+    assert [(r["messages"], r["trips"]) for r in side] == [(0, 0)]
+    os.makedirs(f"{scratch}/landing")
+    assert incremental_document_etl(spark, f"{scratch}/landing", f"{scratch}/flat", f"{scratch}/dstate").count() == 0
