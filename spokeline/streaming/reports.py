@@ -9,6 +9,7 @@ to its own folder; ``read_latest_batch`` returns the newest.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokeline.functions.times import start_date
 from spokeline.operators.messages import decode_messages
@@ -34,7 +35,7 @@ def running_trips_per_day(spark: SparkSession, transport: Transport, topic: str,
     run_available(counts.writeStream.outputMode("complete")
                   .foreachBatch(lambda df, i: write_batch(df, result, i))
                   .option("checkpointLocation", checkpoint))
-    return read_latest_batch(spark, result)
+    return read_latest_batch(spark, result, counts.schema)
 
 
 def running_top_stations(spark: SparkSession, landed_table: str, result: str, checkpoint: str,
@@ -54,4 +55,5 @@ def running_top_stations(spark: SparkSession, landed_table: str, result: str, ch
     run_available(counts.writeStream.outputMode("complete")
                   .foreachBatch(lambda df, i: write_batch(rank_stations(df, "start_date", top), result, i))
                   .option("checkpointLocation", checkpoint))
-    return read_latest_batch(spark, result)
+    ranked = T.StructType(counts.schema.fields + [T.StructField("rank", T.IntegerType())])
+    return read_latest_batch(spark, result, ranked)

@@ -105,3 +105,13 @@ def test_sinks_before_any_data(spark, scratch):
     assert [(r["messages"], r["trips"]) for r in side] == [(0, 0)]
     os.makedirs(f"{scratch}/landing")
     assert incremental_document_etl(spark, f"{scratch}/landing", f"{scratch}/flat", f"{scratch}/dstate").count() == 0
+
+
+def test_running_report_before_any_data(spark, scratch):
+    import os
+
+    from spokeline.streaming.reports import running_trips_per_day
+
+    os.makedirs(f"{scratch}/topics")
+    got = running_trips_per_day(spark, file_transport(f"{scratch}/topics"), "Topic1", f"{scratch}/r", f"{scratch}/s")
+    assert got.count() == 0 and got.columns == ["start_date", "trip_count"]
