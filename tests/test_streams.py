@@ -115,3 +115,11 @@ def test_running_report_before_any_data(spark, scratch):
     os.makedirs(f"{scratch}/topics")
     got = running_trips_per_day(spark, file_transport(f"{scratch}/topics"), "Topic1", f"{scratch}/r", f"{scratch}/s")
     assert got.count() == 0 and got.columns == ["start_date", "trip_count"]
+
+
+def test_resume_without_commits(spark, scratch):
+    from spokeline.streaming.consume import resume_groups
+
+    none = spark.createDataFrame([], "group_id string, topic string, partition int, position bigint")
+    got = resume_groups(spark, file_transport(f"{scratch}/topics"), none, f"{scratch}/groups")
+    assert got.count() == 0 and got.columns == ["group_id", "topic", "partition", "offset", "trip_id"]
