@@ -59,6 +59,12 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--print-rows", type=int, default=20)
     _add_transport(p)
 
+    p = jobs.add_parser("land-topics", help="append decoded messages of topics to a table, exactly once")
+    p.add_argument("table")
+    p.add_argument("checkpoint")
+    p.add_argument("--topic", action="append", dest="topics")
+    _add_transport(p)
+
     p = jobs.add_parser("csv-ingest", help="ingest trip CSV files as they arrive in a folder")
     p.add_argument("landing")
     p.add_argument("table")
@@ -113,6 +119,10 @@ def run(spark: SparkSession, argv) -> object:
                 (F.col("group_id") == args.group) & (F.col("topic") == args.topic))
         return consume_topic(spark, _transport(args), args.topic, args.group, f"{args.root}/received",
                              f"{args.root}/state", positions, args.print_rows, f"{args.root}/commits")
+    if args.job == "land-topics":
+        from spokeline.streaming.consume import land_topics
+
+        return land_topics(spark, _transport(args), list(topics), args.table, args.checkpoint)
     if args.job == "csv-ingest":
         from spokeline.streaming.ingest import ingest_csv_stream
 

@@ -24,3 +24,5 @@ def test_reports_and_ingest(spark, scratch):
     assert counts == {"total_sent": 1, "errors": 0}
     got = run(spark, ["consume", f"{scratch}/group", "--topics-dir", f"{scratch}/topics", "--print-rows", "0"])
     assert got.count() == 1
+    landed = run(spark, ["land-topics", f"{scratch}/table", f"{scratch}/land-state", "--topics-dir", f"{scratch}/topics"])
+    assert landed.count() == 2
