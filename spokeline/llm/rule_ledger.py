@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYMBOLS = "#*$%&|<>"
-SPACES = " \t\n\x0b\f\r"
+SYMBOLS = "[#*$%&|<>]+"
+SPACES = "[ \\t-\\r]+"
+NO_SPACE = "[^ \\t-\\r]"
 
 #: Each rule is true where a document fails it. The order gives the bits; append, never reorder.
 RULES: dict[str, str] = {
@@ -27,7 +28,6 @@ RULES: dict[str, str] = {
     "long_words": "word_chars > 25 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * n_upper > word_chars",
-    "exclamations": "5 * n_exclamations > n_words",
 }
 
 
@@ -48,32 +48,40 @@ BASE = Policy("base", 1, ("few_words", "repeated_windows"))
 STANDARD = Policy("standard", 1, tuple(RULES))
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _count_of(text: Column, pattern: str) -> Column:
+    """Code points of the text that lie in matches of the pattern."""
+    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
 def _measure(docs: DataFrame) -> DataFrame:
     """(the columns of ``docs``) + one column per measurement, each a long."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    spaces = "[ \\t-\\r]+"
     split = docs.select(
         *docs.columns,
-        F.filter(F.split(text, spaces), lambda w: w != "").alias("_words"),
-        F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0).alias("_lines"),
+        F.filter(F.split(text, SPACES), lambda w: w != "").alias("_words"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(NO_SPACE)).alias("_lines"),
     )
-    # Windows are compared in two steps. Sorting one number per window (32 bits of hash, then its
-    # position) finds those that may repeat; only their words are joined and compared as text.
-    word = lambda i: F.get("_words", i)
-    keys = F.transform(
-        F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda w, i: F.shiftleft(F.xxhash64(w, word(i + 1), word(i + 2)).bitwiseAND(F.lit(0xFFFFFFFF)), 31) + i,
+    # Windows are compared in steps. Texts whose windows all hash differently have no repeats. In the
+    # others, sorting one number per window (32 bits of hash, then its position) finds those that may
+    # repeat; only their words are joined and compared as text. The last two windows are shorter than
+    # three words and so equal no other.
+    following = split.select("*", *(F.slice("_words", k, F.size("_words")).alias(f"_from_{k}") for k in (2, 3)))
+    hashes = following.select(
+        *split.columns, F.transform(F.arrays_zip("_words", "_from_2", "_from_3"), lambda w: F.xxhash64(w)).alias("_hashes")
+    )
+    key = lambda h, i: F.shiftleft(h, 31).bitwiseAND(F.lit(2**63 - 2**31)).bitwiseOR(i.cast("long"))
+    hashed = hashes.select(
+        *split.columns,
+        F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), F.sort_array(F.transform("_hashes", key)))
+        .otherwise(F.array().cast("array<long>"))
+        .alias("_keys"),
     )
-    hashed = split.select("*", F.sort_array(keys).alias("_keys"))
-    part = lambda k: F.shiftright(k, 31)
-    key = lambda i: F.get("_keys", i)
+    hashed = hashed.select("*", F.slice("_keys", 2, F.size("_keys")).alias("_next"))
+    neighbours = F.filter(F.arrays_zip("_keys", "_next"), lambda x: F.shiftright(x["_keys"].bitwiseXOR(x["_next"]), 31) == 0)
     likely = hashed.select(
-        "*", F.filter("_keys", lambda k, i: (part(k) == part(key(i + 1))) | (part(k) == part(key(i - 1)))).alias("_likely")
+        *split.columns, F.array_distinct(F.flatten(F.transform(neighbours, lambda x: F.array(x["_keys"], x["_next"])))).alias("_likely")
     )
+    word = lambda i: F.get("_words", i)
     position = lambda k: k.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
     windows = F.transform(
         "_likely",
@@ -95,13 +103,12 @@ def _measure(docs: DataFrame) -> DataFrame:
     )
     measures = {
         "n_words": F.size("_words"),
-        "word_chars": F.length(F.translate(text, SPACES, "")),
+        "word_chars": F.length(F.concat_ws("", "_words")),
         "n_symbols": _count_of(text, SYMBOLS),
         "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": covered,
-        "n_upper": F.length(text) - F.length(F.regexp_replace(text, "\\p{Lu}+", "")),
-        "n_exclamations": _count_of(text, "!"),
+        "n_upper": _count_of(text, "\\p{Lu}+"),
     }
     return repeated.select(*docs.columns, *(v.cast("long").alias(k) for k, v in measures.items()))
 
