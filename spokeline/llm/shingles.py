@@ -40,18 +40,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in text order."""
+def words_and_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One 64-bit hash per word, in text order, and where each word starts and ends in the UTF-8 bytes."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-    if not len(data):
-        return np.empty(0, np.uint64)
-    inside = np.concatenate(([False], ~_SPACES[data], [False]))
+    inside = np.zeros(len(data) + 2, bool)
+    np.logical_not(_SPACES[data], out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     up, down = _Powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum((data + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts, ends
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One 64-bit hash per word, in text order."""
+    return words_and_hashes(text)[0]
 
 
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
