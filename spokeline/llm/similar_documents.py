@@ -110,8 +110,13 @@ def _regions(nodes: DataFrame, summary: DataFrame) -> DataFrame:
     return members.join(nodes, "node").join(pivot, "pivot").select("pivot", "node", "n", "profile", near.alias("near"))
 
 
-def _block_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a ``left`` and a ``right`` member of one region that may link, block by block."""
+def _block_pairs(left: DataFrame, right: DataFrame, around_pivots: bool) -> DataFrame:
+    """Pairs (a, b) of a ``left`` and a ``right`` member of one region that may link, block by block.
+
+    With ``around_pivots``, members of a block first gather around new pivots, each with all those that
+    may link to it. Pairs within such a group come only as (pivot, member), marked ``near``; what then
+    proves not to link to its pivot is left to the next round. So a dense group gives a row per member.
+    """
     counts = lambda rows, name: rows.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
     grid = counts(left, "rows").join(counts(right, "columns"), "pivot")
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
@@ -121,17 +126,29 @@ def _block_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     right = right.toDF(*right.columns)  # columns of its own, since both sides may stem from one frame
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(a) and len(b):
-            others = np.frombuffer(b"".join(b["profile"]), np.uint8).reshape(-1, CELLS).astype(np.int16)
-            n_b, nodes_b = b["n"].to_numpy(), b["node"].to_numpy()
-            for node, n, profile in zip(a["node"], a["n"], a["profile"], strict=True):
-                close = np.flatnonzero(_can_link(n, n_b, np.abs(n_b - n)))
-                apart = np.abs(others[close] - np.frombuffer(profile, np.uint8).astype(np.int16)).sum(axis=1)
-                found += [(min(node, x), max(node, x)) for x in nodes_b[close[_can_link(n, n_b[close], apart)]].tolist() if x != node]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return left.groupBy("pivot", "r", "c").cogroup(right.groupBy("pivot", "r", "c")).applyInPandas(compare, "a long, b long").distinct()
+        rows = pd.concat([a, b]).drop_duplicates("node") if len(a) and len(b) else a.iloc[:0]
+        nodes, n = rows["node"].to_numpy(), rows["n"].to_numpy()
+        profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, CELLS).astype(np.int16)
+
+        def close(k: int, among: np.ndarray) -> np.ndarray:
+            among = among[_can_link(n[k], n[among], np.abs(n[among] - n[k]))]
+            return among[_can_link(n[k], n[among], np.abs(profiles[among] - profiles[k]).sum(axis=1))]
+
+        group, found = np.arange(len(nodes)), []
+        free = np.arange(len(nodes)) if around_pivots else group[:0]
+        while len(free):
+            members = close(free[0], free)
+            group[members] = free[0]
+            found += [(nodes[free[0]], x, True) for x in nodes[members] if x != nodes[free[0]]]
+            free = np.setdiff1d(free, members, assume_unique=True)
+        others = np.flatnonzero(np.isin(nodes, b["node"]))
+        for k in range(len(a) if len(nodes) else 0):
+            members = close(k, others)
+            found += [(min(nodes[k], x), max(nodes[k], x), False) for x in nodes[members[group[members] != group[k]]]]
+        return pd.DataFrame(found, columns=["a", "b", "near"])
+
+    blocks = left.groupBy("pivot", "r", "c").cogroup(right.groupBy("pivot", "r", "c"))
+    return blocks.applyInPandas(compare, "a long, b long, near boolean").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,17 +161,17 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given nodes, from the text of one document each."""
+    """(node, shingles) of the given nodes (node, doc_id), from the text of one document each."""
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                sets = [shingle_set(x) for x in batch["text"].iloc[at : at + 500]]
-                yield pd.DataFrame({"node": [_digest(x) for x in sets], "shingles": [x.view(np.int64) for x in sets]})
+                block = batch.iloc[at : at + 500]
+                # Rows that repeat an id with another text don't have the digest asked for.
+                sets = [(k, x.view(np.int64)) for k, x in zip(block["node"], map(shingle_set, block["text"]), strict=True) if _digest(x) == k]
+                yield pd.DataFrame(sets, columns=["node", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(nodes.select("doc_id"), "doc_id", "left_semi").select("text")
-    # Rows that repeat an id with another text are read too; only the nodes asked for are kept.
-    return texts.mapInPandas(whole, "node long, shingles array<long>").join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    return docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text").mapInPandas(whole, "node long, shingles array<long>")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -171,16 +188,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("profile").alias("profile")
     ).where("doc_id is not null").checkpoint()
     regions = _regions(nodes, worded).checkpoint()
-    to_pivot = regions.where("near").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
-    pairs = to_pivot.union(_block_pairs(regions.where("not near"), regions)).distinct().checkpoint()
+    members = regions.where("near").select("pivot", "node")
+    apart = _block_pairs(regions.where("not near"), regions, around_pivots=True).checkpoint()
+    members = members.union(apart.where("near").select("a", "b")).distinct()
+    ordered = members.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
+    pairs = ordered.union(apart.where("not near").select("a", "b")).distinct().checkpoint()
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sets = _whole_sets(docs, nodes.select("node", "doc_id").join(asked, "node", "left_semi")).checkpoint()
     links = _verified(pairs, sets).checkpoint()
-    # Members that might have linked to their pivot but didn't are joined again with its other near ones.
-    near = regions.where("near")
+    # Members that might have linked to their pivot but didn't are joined again with its other members.
+    near = members.join(nodes.select("node", "n", "profile"), "node")
     linked = links.select(F.col("a").alias("pivot"), F.col("b").alias("node")).union(links.select("b", "a"))
-    again = _block_pairs(near.join(linked, ["pivot", "node"], "left_anti"), near).join(pairs, ["a", "b"], "left_anti")
-    components = connected_components(links.union(_verified(again, sets)))
+    again = _block_pairs(near.join(linked, ["pivot", "node"], "left_anti"), near, around_pivots=False).select("a", "b")
+    components = connected_components(links.union(_verified(again.join(pairs, ["a", "b"], "left_anti"), sets)))
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_node = named.join(names, "component").select("node", "component_id").checkpoint()
