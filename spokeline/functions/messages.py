@@ -7,13 +7,14 @@ from pyspark.sql import types as T
 from spokeline.functions.numbers import grouped_double, whole_number
 from spokeline.schemas import DECIMAL_FIELDS, INTEGER_FIELDS, TRIP_COLUMNS
 
-CORRUPT_FIELD = "_corrupt_record"
+# Closes a wrapped payload; see parse_raw_fields.
+_END = "_end"
 
 # Every trip field is read as raw JSON text: strings arrive as their content,
 # numbers as their literal, so both producer formats share one decoder.
 _RAW_FIELDS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in TRIP_COLUMNS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+    + [T.StructField(_END, T.StringType())]
 )
 
 # Spark hands back a bare NaN literal in a text-typed field as this quoted text.
@@ -40,11 +41,15 @@ def utf8_text(b: Column) -> Column:
 
 
 def parse_raw_fields(text: Column) -> Column:
-    """Struct of the 12 trip fields as raw JSON text, plus the corrupt-record field."""
-    return F.from_json(
-        text, _RAW_FIELDS_SCHEMA,
-        {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowNonNumericNumbers": "true"},
-    )
+    """Struct of the 12 trip fields as raw JSON text; null unless the text is exactly one JSON object.
+
+    A JSON parser stops after the first object. Wrapped in an array with a
+    closing marker, anything behind that object breaks the array or adds to it.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(_RAW_FIELDS_SCHEMA), {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
+    one = lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1)).getField(_END) == "1"), F.get(p, F.lit(0)))
+    return F.get(F.transform(F.array(parsed), one), F.lit(0))  # a lambda, so that the text is parsed once
 
 
 def is_corrupt_payload(value: Column, parsed: Column) -> Column:
@@ -53,7 +58,6 @@ def is_corrupt_payload(value: Column, parsed: Column) -> Column:
         value.isNull()
         | (F.octet_length(value) == 0)
         | parsed.isNull()
-        | parsed.getField(CORRUPT_FIELD).isNotNull()
     )
 
 

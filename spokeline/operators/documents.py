@@ -135,7 +135,7 @@ def per_document_summary(docs: DataFrame) -> DataFrame:
     score_sum = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
     return docs.select(
         "doc_path", "arrived_at",
-        F.coalesce(F.size(present), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.when(present.isNotNull(), F.size(present)).otherwise(0).cast("bigint").alias("n_rows"),
         F.when(F.size(scores) > 0, score_sum / F.size(scores)).alias("avg_score"),
         F.coalesce(counts, F.create_map().cast("map<string,bigint>")).alias("level_counts"),
     )
@@ -158,12 +158,12 @@ def stamp_documents(docs: DataFrame, at=None) -> DataFrame:
     ``at`` is a ``datetime`` for repeatable runs; by default the query's local
     time, which Spark fixes once per query so every row carries the same stamp.
     """
-    ts = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    stamp = F.lit(at.strftime("%Y-%m-%dT%H:%M:%S.%f")) if at is not None else iso_micros_text(F.localtimestamp())
     return docs.select(
         "doc_path", "arrived_at",
         F.col("metadata.source").alias("source"),
         F.col("metadata.version").alias("version"),
-        iso_micros_text(ts).alias("generated_at"),
+        stamp.alias("generated_at"),
         n_records(F.col("records")).alias("n_records"),
     )
 

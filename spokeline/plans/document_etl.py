@@ -40,12 +40,12 @@ def load_summary(flat: DataFrame, max_levels: int = 100) -> dict:
 
 
 def print_summary(summary: dict) -> None:
-    print(f"[LOAD] Shape: {summary['n_rows']} rows x {summary['n_columns']} columns")
-    print(f"[LOAD] Columns: {summary['columns']}")
-    print(f"[LOAD] Average score: {summary['avg_score_text']}")
-    print("[LOAD] Level distribution:")
+    print(f"hourly load: {summary['n_rows']} records in {summary['n_columns']} fields")
+    print(f"  fields: {', '.join(summary['columns'])}")
+    print(f"  mean score {summary['avg_score_text']}")
+    print("  records per level:")
     for level, n in summary["levels"]:
-        print(f"  {level} {n}")
+        print(f"    {level}: {n}")
     if summary["n_levels"] > len(summary["levels"]):
         print(f"  ... {summary['n_levels'] - len(summary['levels'])} more levels")
 
@@ -54,27 +54,31 @@ def run_hourly_etl(spark: SparkSession, docs: DataFrame, hour: datetime, output:
     """Flatten and cast the records of documents that arrived in one hour, load, summarise.
 
     Rows go to ``output/hour=<H>``, replaced if the hour is run again; earlier
-    hours are never backfilled. Returns the loaded rows.
+    hours are never backfilled. The counts of all levels go to ``<output>-levels``
+    in the same layout; the printed summary shows the most frequent. Returns the loaded rows.
     """
     hour = hour.replace(minute=0, second=0, microsecond=0)
     flat = documents.flatten_records(documents_in_hour(docs, hour))
     target = f"{output.rstrip('/')}/hour={hour.strftime('%Y-%m-%dT%H')}"
     flat.write.mode("overwrite").parquet(target)
     loaded = spark.read.parquet(target).select(*FLAT_RECORD_COLUMNS)
+    documents.level_distribution(loaded).write.mode("overwrite").parquet(f"{output.rstrip('/')}-levels/hour={hour.strftime('%Y-%m-%dT%H')}")
     print_summary(load_summary(loaded))
     return loaded
 
 
-def latest_arrival_hour(docs: DataFrame) -> datetime:
-    """The hour of the most recent arrival: the hour an hourly run would process last."""
+def latest_arrival_hour(docs: DataFrame) -> datetime | None:
+    """The hour of the most recent arrival: the hour an hourly run would process last; None without documents."""
     latest = docs.agg(F.max("arrived_at")).first()[0]
-    return latest.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+    return latest and latest.replace(minute=0, second=0, microsecond=0, tzinfo=None)
 
 
 def hourly_document_etl(spark: SparkSession, data_dir: str, hour: datetime = None) -> DataFrame:
     """One hourly run over ``sensor_documents``; by default the hour of the latest arrival."""
     docs = read_table(spark, data_dir, "sensor_documents")
     hour = hour or latest_arrival_hour(docs)
+    if hour is None:
+        return documents.flatten_records(docs).select(*FLAT_RECORD_COLUMNS)
     return run_hourly_etl(spark, docs, hour, work_dir(spark, "hourly_records"))
 
 

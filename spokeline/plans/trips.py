@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeline.operators import reports, trips
+from spokeline.session import work_dir
 from spokeline.sources.tables import read_table
 
 
@@ -19,9 +20,15 @@ def parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.parse_trips(_raw(spark, data_dir))
 
 
-def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows ingest skips, with the first bad field and its text."""
-    return trips.rejected_trips(_raw(spark, data_dir))
+def rejected_trips(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Rows ingest skips, with the first bad field and its text.
+
+    Each is also logged as a JSON line in the ``log`` folder, which a rerun replaces.
+    """
+    rejected = trips.rejected_trips(_raw(spark, data_dir))
+    log = log or work_dir(spark, "rejected_trips")
+    rejected.write.mode("overwrite").json(log)
+    return spark.read.schema(rejected.schema).json(log)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

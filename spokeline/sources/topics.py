@@ -85,8 +85,10 @@ def publish_stream(messages: DataFrame, transport: Transport, checkpoint: str, o
         return (messages.select("topic", "key", "value").writeStream.format("kafka")
                 .options(**transport.options).options(**(options or {}))
                 .option("checkpointLocation", checkpoint))
-    return (_publishable(messages).writeStream.format("parquet").partitionBy("topic")
-            .option("checkpointLocation", checkpoint).option("path", transport.path))
+    # Plain appends, as in ``publish``: a file sink would keep a log of its own files,
+    # and readers would then miss what other publishers add to the folder.
+    return (messages.writeStream.foreachBatch(lambda batch, _: publish(batch, transport))
+            .option("checkpointLocation", checkpoint))
 
 
 def subscribe(spark: SparkSession, transport: Transport, topics, starting_offsets: str = "earliest",

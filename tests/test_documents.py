@@ -10,9 +10,9 @@ from spokeline.schemas import SENSOR_DOCUMENT_SCHEMA
 from tests.compare import assert_same_rows, spark_rows
 
 MD = ("sensor_api", "1.0", "2024-01-01T00:00:00.000000")
-# The five-record sensor document of the original pipeline, with age and score as text.
-FIVE = [(1, ("Alice", "30"), ("95.5", "A")), (2, ("Bob", "25"), ("78.0", "B")), (3, ("Carol", "35"), ("88.3", "A")),
-        (4, ("Dave", "28"), ("61.7", "C")), (5, ("Eve", "22"), ("99.1", "A"))]
+# Made-up readings.
+FIVE = [(1, ("Ines", "41"), ("70.5", "B")), (2, ("Tomas", "19"), ("64.0", "C")), (3, ("Yuki", "52"), ("91.25", "A")),
+        (4, ("Amara", "33"), ("73.25", "B")), (5, ("Luc", "27"), ("81.0", "B"))]
 
 
 def _docs(spark, docs):
@@ -28,12 +28,12 @@ def test_five_record_sensor_document(spark):
     assert flat.columns == ["id", "name", "age", "score", "level", "source", "generated_at"]
     assert flat.count() == 5
     avg = documents.average_score(flat).first()
-    assert avg["avg_score_text"] == "84.52"
-    assert spark_rows(documents.level_distribution(flat)) == [("A", 3), ("B", 1), ("C", 1)]
+    assert avg["avg_score_text"] == "76.00"
+    assert spark_rows(documents.level_distribution(flat)) == [("B", 3), ("A", 1), ("C", 1)]
     shape = documents.table_shape(flat).first()
     assert (shape["n_rows"], shape["n_columns"], list(shape["column_names"])) == (5, 7, flat.columns)
     sample = documents.sample_records(_docs(spark, [_doc("d1", FIVE)])).first()
-    assert sample["id"] == 1 and sample["name"] == "Alice"
+    assert sample["id"] == 1 and sample["name"] == "Ines"
 
 
 def test_edge_cases(spark):

@@ -95,7 +95,7 @@ def test_upsert_and_hourly(spark, scratch, capsys):
     hour = run_hourly_etl(spark, docs, datetime(2024, 1, 1, 10), f"{scratch}/hourly")
     assert sorted(r["id"] for r in hour.collect()) == [1, 1, 2]
     out = capsys.readouterr().out
-    assert "Shape: 3 rows x 7 columns" in out and "Average score: 2.00" in out and "A 2" in out
+    assert "3 records in 7 fields" in out and "mean score 2.00" in out and "A: 2" in out
 
 
 def test_incremental_streams_restart(spark, scratch):
