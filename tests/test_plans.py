@@ -54,7 +54,7 @@ def test_document_summary_needs_no_shuffle(spark):
     assert "Exchange" not in _plan(documents.per_document_summary(docs))
 
 
-def test_csv_read_scans_text_once_after_the_block_pass(spark, scratch):
+def test_csv_read_uses_its_copy_of_the_text(spark, scratch):
     import os
 
     from spokeline.sources.csv import read_trip_csv
@@ -63,7 +63,7 @@ def test_csv_read_scans_text_once_after_the_block_pass(spark, scratch):
     with open(f"{scratch}/csv/a.csv", "w") as f:
         f.write(",".join(TRIP_COLUMNS) + "\n" + ",".join("1" for _ in TRIP_COLUMNS) + "\n")
     p = _plan(read_trip_csv(spark, f"{scratch}/csv"))
-    assert p.count("FileScan text") == 1 and "BroadcastHashJoin" in p
+    assert p.count("FileScan text") == 0 and "BroadcastHashJoin" in p
 
 
 def test_hourly_filter_reaches_the_scan(spark, scratch):
