@@ -28,6 +28,7 @@ RULES: dict[str, str] = {
     "long_words": "word_chars > 25 * n_words",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * n_upper > word_chars",
+    "exclamations": "5 * n_exclamations > n_words",
 }
 
 
@@ -109,6 +110,7 @@ def _measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": covered,
         "n_upper": _count_of(text, "\\p{Lu}+"),
+        "n_exclamations": _count_of(text, "!+"),
     }
     return repeated.select(*docs.columns, *(v.cast("long").alias(k) for k, v in measures.items()))
 
