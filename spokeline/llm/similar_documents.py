@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.components import connected_components
 from spokeline.llm.shingles import mix, shingle_set
-from spokeline.session import work_dir
+from spokeline.session import broadcast_if_small, work_dir
 
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 80
@@ -35,6 +35,12 @@ CELLS = 256
 FREQUENT = 200_000
 BLOCK_ROWS = 2_000
 
+#: Up to so many rows of two numbers, those asked for are sent to the texts; beyond, the texts are shuffled.
+BROADCAST_ROWS = 2_000_000
+
+#: Nodes, set sizes and profiles of some documents.
+_Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _SUMMARY = "doc_id long, node long, n_shingles long, first array<long>, profile binary"
 
 
@@ -110,44 +116,60 @@ def _regions(nodes: DataFrame, summary: DataFrame) -> DataFrame:
     return members.join(nodes, "node").join(pivot, "pivot").select("pivot", "node", "n", "profile", near.alias("near"))
 
 
+def _close_pairs(rows: _Rows, n_left: int, around_pivots: bool) -> Iterator[tuple[int, int, bool]]:
+    """Pairs (a, b, near) of one block that may link; its first ``n_left`` rows are those to compare with all."""
+    nodes, n, profiles = rows
+
+    def close(k: int, among: np.ndarray) -> np.ndarray:
+        among = among[_can_link(n[k], n[among], np.abs(n[among] - n[k]))]
+        return among[_can_link(n[k], n[among], np.abs(profiles[among] - profiles[k]).sum(axis=1))]
+
+    every = np.arange(len(nodes))
+    group = every.copy()
+    free = every if around_pivots else every[:0]
+    while len(free):
+        members = close(free[0], free)
+        group[members] = free[0]
+        yield from ((nodes[free[0]], nodes[x], True) for x in members if x != free[0])
+        free = free[group[free] != free[0]]
+    for k in range(n_left):
+        others = every[group != group[k]]
+        yield from ((min(nodes[k], nodes[x]), max(nodes[k], nodes[x]), False) for x in close(k, others))
+
+
 def _block_pairs(left: DataFrame, right: DataFrame, around_pivots: bool) -> DataFrame:
     """Pairs (a, b) of a ``left`` and a ``right`` member of one region that may link, block by block.
 
+    ``left`` is a part of ``right``. Regions larger than a block are cut into a grid of blocks; small
+    ones share a task call, since most have a few members only.
+
     With ``around_pivots``, members of a block first gather around new pivots, each with all those that
     may link to it. Pairs within such a group come only as (pivot, member), marked ``near``; what then
     proves not to link to its pivot is left to the next round. So a dense group gives a row per member.
     """
+    bundles = right.count() // BLOCK_ROWS + 1
     counts = lambda rows, name: rows.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
     grid = counts(left, "rows").join(counts(right, "columns"), "pivot")
+    bundle = F.when(F.col("columns") == 1, F.pmod(F.xxhash64("pivot"), F.lit(bundles))).otherwise(F.col("pivot")).alias("bundle")
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = left.join(grid, "pivot").select("pivot", "node", "n", "profile", own("rows").alias("r"), every("columns").alias("c"))
-    right = right.join(grid, "pivot").select("pivot", "node", "n", "profile", own("columns").alias("c"), every("rows").alias("r"))
+    left = left.join(grid, "pivot").select(bundle, "pivot", "node", "n", "profile", own("rows").alias("r"), every("columns").alias("c"))
+    right = right.join(grid, "pivot").select(bundle, "pivot", "node", "n", "profile", own("columns").alias("c"), every("rows").alias("r"))
     right = right.toDF(*right.columns)  # columns of its own, since both sides may stem from one frame
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        rows = pd.concat([a, b]).drop_duplicates("node") if len(a) and len(b) else a.iloc[:0]
-        nodes, n = rows["node"].to_numpy(), rows["n"].to_numpy()
-        profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, CELLS).astype(np.int16)
-
-        def close(k: int, among: np.ndarray) -> np.ndarray:
-            among = among[_can_link(n[k], n[among], np.abs(n[among] - n[k]))]
-            return among[_can_link(n[k], n[among], np.abs(profiles[among] - profiles[k]).sum(axis=1))]
-
-        group, found = np.arange(len(nodes)), []
-        free = np.arange(len(nodes)) if around_pivots else group[:0]
-        while len(free):
-            members = close(free[0], free)
-            group[members] = free[0]
-            found += [(nodes[free[0]], x, True) for x in nodes[members] if x != nodes[free[0]]]
-            free = np.setdiff1d(free, members, assume_unique=True)
-        others = np.flatnonzero(np.isin(nodes, b["node"]))
-        for k in range(len(a) if len(nodes) else 0):
-            members = close(k, others)
-            found += [(min(nodes[k], x), max(nodes[k], x), False) for x in nodes[members[group[members] != group[k]]]]
+        found = []
+        if len(a) and len(b):
+            # Left members come first and are met again on the right; each is kept once per region.
+            rows = pd.concat([a.assign(side=0), b.assign(side=1)]).drop_duplicates(["pivot", "node"]).sort_values(["pivot", "side", "node"])
+            nodes, n, side = (rows[k].to_numpy() for k in ("node", "n", "side"))
+            profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, CELLS).astype(np.int16)
+            edges = np.flatnonzero(np.diff(rows["pivot"].to_numpy())) + 1
+            for i, j in zip([0, *edges], [*edges, len(rows)], strict=True):
+                found += _close_pairs((nodes[i:j], n[i:j], profiles[i:j]), int((side[i:j] == 0).sum()), around_pivots)
         return pd.DataFrame(found, columns=["a", "b", "near"])
 
-    blocks = left.groupBy("pivot", "r", "c").cogroup(right.groupBy("pivot", "r", "c"))
+    blocks = left.groupBy("bundle", "r", "c").cogroup(right.groupBy("bundle", "r", "c"))
     return blocks.applyInPandas(compare, "a long, b long, near boolean").distinct()
 
 
@@ -171,7 +193,8 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 sets = [(k, x.view(np.int64)) for k, x in zip(block["node"], map(shingle_set, block["text"]), strict=True) if _digest(x) == k]
                 yield pd.DataFrame(sets, columns=["node", "shingles"])
 
-    return docs.select("doc_id", "text").join(nodes, "doc_id").select("node", "text").mapInPandas(whole, "node long, shingles array<long>")
+    asked = broadcast_if_small(nodes, BROADCAST_ROWS)
+    return docs.select("doc_id", "text").join(asked, "doc_id").select("node", "text").mapInPandas(whole, "node long, shingles array<long>")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
