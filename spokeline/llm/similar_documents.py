@@ -107,13 +107,13 @@ def _may_link(n_a: str, profile_a: str, n_b: str, profile_b: str) -> Column:
 
 
 def _regions(nodes: DataFrame, summary: DataFrame) -> DataFrame:
-    """(pivot, node, n, profile, near): members of each region but its pivot; near: may link to the pivot."""
+    """(pivot, node, near): members of each region but its pivot; near: may link to the pivot."""
     entries = summary.select("node", F.explode("first").alias("shingle"))
     pivots = entries.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     members = entries.join(pivots.select("shingle", "pivot"), "shingle").where("node != pivot").select("pivot", "node").distinct()
     pivot = nodes.select(F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("profile").alias("pivot_profile"))
     near = _may_link("n", "profile", "pivot_n", "pivot_profile")
-    return members.join(nodes, "node").join(pivot, "pivot").select("pivot", "node", "n", "profile", near.alias("near"))
+    return members.join(nodes, "node").join(pivot, "pivot").select("pivot", "node", near.alias("near"))
 
 
 def _close_pairs(rows: _Rows, n_left: int, around_pivots: bool) -> Iterator[tuple[int, int, bool]]:
@@ -137,10 +137,10 @@ def _close_pairs(rows: _Rows, n_left: int, around_pivots: bool) -> Iterator[tupl
         yield from ((min(nodes[k], nodes[x]), max(nodes[k], nodes[x]), False) for x in close(k, others))
 
 
-def _block_pairs(left: DataFrame, right: DataFrame, around_pivots: bool) -> DataFrame:
+def _block_pairs(left: DataFrame, right: DataFrame, nodes: DataFrame, around_pivots: bool) -> DataFrame:
     """Pairs (a, b) of a ``left`` and a ``right`` member of one region that may link, block by block.
 
-    ``left`` is a part of ``right``. Regions larger than a block are cut into a grid of blocks; small
+    ``left`` is a part of ``right``; their sizes and profiles come from ``nodes``. Regions larger than a block are cut into a grid of blocks; small
     ones share a task call, since most have a few members only.
 
     With ``around_pivots``, members of a block first gather around new pivots, each with all those that
@@ -153,8 +153,9 @@ def _block_pairs(left: DataFrame, right: DataFrame, around_pivots: bool) -> Data
     bundle = F.when(F.col("columns") == 1, F.pmod(F.xxhash64("pivot"), F.lit(bundles))).otherwise(F.col("pivot")).alias("bundle")
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = left.join(grid, "pivot").select(bundle, "pivot", "node", "n", "profile", own("rows").alias("r"), every("columns").alias("c"))
-    right = right.join(grid, "pivot").select(bundle, "pivot", "node", "n", "profile", own("columns").alias("c"), every("rows").alias("r"))
+    described = lambda rows: rows.select("pivot", "node").join(grid, "pivot").join(nodes.select("node", "n", "profile"), "node")
+    left = described(left).select(bundle, "pivot", "node", "n", "profile", own("rows").alias("r"), every("columns").alias("c"))
+    right = described(right).select(bundle, "pivot", "node", "n", "profile", own("columns").alias("c"), every("rows").alias("r"))
     right = right.toDF(*right.columns)  # columns of its own, since both sides may stem from one frame
 
     def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -212,17 +213,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ).where("doc_id is not null").checkpoint()
     regions = _regions(nodes, worded).checkpoint()
     members = regions.where("near").select("pivot", "node")
-    apart = _block_pairs(regions.where("not near"), regions, around_pivots=True).checkpoint()
-    members = members.union(apart.where("near").select("a", "b")).distinct()
+    apart = _block_pairs(regions.where("not near"), regions, nodes, around_pivots=True).checkpoint()
+    members = members.union(apart.where("near").select("a", "b")).distinct().checkpoint()
     ordered = members.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
     pairs = ordered.union(apart.where("not near").select("a", "b")).distinct().checkpoint()
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sets = _whole_sets(docs, nodes.select("node", "doc_id").join(asked, "node", "left_semi")).checkpoint()
     links = _verified(pairs, sets).checkpoint()
     # Members that might have linked to their pivot but didn't are joined again with its other members.
-    near = members.join(nodes.select("node", "n", "profile"), "node")
     linked = links.select(F.col("a").alias("pivot"), F.col("b").alias("node")).union(links.select("b", "a"))
-    again = _block_pairs(near.join(linked, ["pivot", "node"], "left_anti"), near, around_pivots=False).select("a", "b")
+    again = _block_pairs(members.join(linked, ["pivot", "node"], "left_anti"), members, nodes, around_pivots=False).select("a", "b")
     components = connected_components(links.union(_verified(again.join(pairs, ["a", "b"], "left_anti"), sets)))
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
