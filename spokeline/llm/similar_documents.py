@@ -223,7 +223,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Members that might have linked to their pivot but didn't are joined again with its other members.
     linked = links.select(F.col("a").alias("pivot"), F.col("b").alias("node")).union(links.select("b", "a"))
     again = _block_pairs(members.join(linked, ["pivot", "node"], "left_anti"), members, nodes, around_pivots=False).select("a", "b")
-    components = connected_components(links.union(_verified(again.join(pairs, ["a", "b"], "left_anti"), sets)))
+    links = links.union(_verified(again.join(pairs, ["a", "b"], "left_anti"), sets)).checkpoint()
+    components = connected_components(links)
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_node = named.join(names, "component").select("node", "component_id").checkpoint()
