@@ -162,6 +162,33 @@ def test_segmentations_come_in_order_and_decode(docs):
     assert [p for _, p in pieces.ways(word, 3)] == [p for _, p in sorted(every[len(word)], reverse=True)[:3]]
 
 
+def test_text_segmentations_equal_a_search_of_every_way():
+    pieces = segmentations.Pieces(_tokenizer_file(segmentations.MODEL_FILE))
+
+    def every(text):
+        """All segmentations (score, ids) of a text with its blanks marked, by plain recursion."""
+        if not text:
+            return [(0.0, ())]
+        starts = [(n, *pieces.scored[text[:n]]) for n in range(1, len(text) + 1) if text[:n] in pieces.scored]
+        found = [(score + rest, (k, *ids)) for n, k, score in starts for rest, ids in every(text[n:])]
+        if text[0] not in pieces.scored:
+            spelled = tuple(pieces.bytes[b] for b in text[0].encode())
+            found += [(pieces.byte_score * len(spelled) + rest, spelled + ids) for rest, ids in every(text[1:])]
+        return found
+
+    long_word = "z" * (segmentations.MAX_ARRAY_WORD + 5)
+    texts = ["the cat", "a\n\nb c", "né \U0001f600x", "日本 ab\0", " x", "the the", "", None]
+    for text, got in zip(texts, pieces.texts(texts, 4), strict=True):
+        want = every("▁" + text.replace(" ", "▁")) if text else [(0.0, ())]
+        assert [score for score, _ in got] == pytest.approx(sorted((score for score, _ in want), reverse=True)[:4])
+        ways = [tuple(ids.tolist()) for _, ids in got]
+        assert len(set(ways)) == len(ways) and set(ways) <= {ids for _, ids in want}
+        assert pieces.decode(ways[0]) == (text or "")
+    # A long text without blanks is one word, searched singly.
+    for text in (long_word, "then日" * 20_000):
+        assert [pieces.decode(ids.tolist()) for _, ids in pieces.texts([text], 3)[0]] == [text] * 3
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Made-up texts in two alphabets' worth of languages, with made-up insults and junk.
     rows, labels = [], []
