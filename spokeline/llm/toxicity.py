@@ -64,7 +64,7 @@ def marking_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
             seen = {k: Counter() for k in (0, 1)}
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 seen[int(label > 0)].update(beginnings(text_terms(text)))
-            terms = list(seen[1])  # terms of clean documents only can't mark a toxic one
+            terms = list(seen[0].keys() | seen[1].keys())  # another batch may hold a term in the other class
             yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
 
     totals = sample.select("text", "label").mapInPandas(count, "term string, toxic long, clean long")

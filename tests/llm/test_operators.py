@@ -189,6 +189,14 @@ def test_text_segmentations_equal_a_search_of_every_way():
         assert [pieces.decode(ids.tolist()) for _, ids in pieces.texts([text], 3)[0]] == [text] * 3
 
 
+def test_marking_terms_do_not_depend_on_the_split(spark):
+    # Made-up labelled texts: "scum" marks toxic ones, "table" stands in all of them.
+    rows = [(f"table {'scum' if k % 10 == 0 else 'fine'}", int(k % 10 == 0)) for k in range(200)]
+    sample = spark.createDataFrame(rows, "text string, label int")
+    whole, split = (toxicity.marking_terms(sample.repartition(n)) for n in (1, 50))
+    assert whole == split == ["scum "]
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Made-up texts in two alphabets' worth of languages, with made-up insults and junk.
     rows, labels = [], []
