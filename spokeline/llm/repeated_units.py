@@ -1,15 +1,21 @@
-"""Removal of passages that an earlier document already holds, by hashing small units of text.
+"""Removal of passages that an earlier document already holds, word by word.
 
-A text is cut into units at line ends, after sentence marks and before capitals, so that a passage
-pasted into the middle of a line still falls into the same units. Units are normalised (ASCII lower
-case, white space ignored) and hashed. Digests of two units in a row are grouped over all documents;
-the occurrence with the smallest (doc_id, position) is kept, later ones are marked. Marked units that
-follow each other and hold at least ``MIN_WORDS`` words are removed. Shorter repeats stay: set
-phrases are no copies.
+A passage is a run of at least ``min_words`` words, wherever it starts and ends. Words are compared
+in ASCII lower case; white space is ignored. Every word of a run that a document with a smaller id
+holds too is removed, as is a run that the same document holds before without overlap. Shorter
+repeats stay: set phrases are no copies.
+
+Comparing every window of ``min_words`` words would take a row per word. Instead each window names a
+seed, the half as long word sequence in it with the smallest hash, so equal windows have equal seeds.
+Neighbouring windows mostly share their seed and form one stretch of text:
+
+1. Only stretches whose seed stands in several documents go on.
+2. A stretch that an earlier document holds whole is removed whole.
+3. Of the others, the first of each kind are compared window by window.
 
 Each removed span is returned with its offsets in the original text. Null and empty texts stay as
-they are, as do rows without a doc_id. Rows that repeat an id with the same text count as one
-document and stay alike.
+they are, as do rows without a doc_id. Rows that share an id count as one document: they don't cut
+each other, and rows that repeat a text stay alike.
 """
 
 from __future__ import annotations
@@ -21,96 +27,131 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.llm.shingles import mix, words_and_hashes
+from spokeline.llm.shingles import SpanHashes, words_and_hashes
 
 MIN_WORDS = 40
 
-_STOP = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
-
-
-def unit_digests(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per unit: the digest of it and the next unit, its word count, and its span in the UTF-8 bytes.
-
-    The last unit is paired with the end of the text, unless it is long enough to stand alone.
-    """
-    words, starts, ends = words_and_hashes(text)
-    if not len(words):
-        return np.empty(0, np.int64), np.empty(0, int), starts, ends
-    raw = np.frombuffer(text.encode("utf-8", "surrogatepass") + b" ", np.uint8)
-    first, second = raw[starts], raw[starts + 1]
-    # Capitals are A-Z and, led by byte C3, those of Latin-1.
-    opens = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    opens[1:] |= _STOP[raw[ends[:-1] - 1]]
-    lines = np.cumsum(raw == 10)
-    opens[1:] |= lines[starts[1:]] != lines[starts[:-1]]
-    opens[0] = True
-    units = np.flatnonzero(opens)
-    sizes = np.diff(np.append(units, len(words)))
-    place = np.arange(len(words)) - np.repeat(units, sizes)
-    digests = mix(np.add.reduceat(mix(words * (2 * place + 1).astype(np.uint64)), units))
-    following = np.append(digests[1:], np.uint64(0))
-    alone = sizes >= MIN_WORDS
-    pairs = mix(digests * np.uint64(3) + np.where(alone, np.uint64(1), following))
-    return pairs.view(np.int64), sizes, starts[units], ends[units + sizes - 1]
-
-
-def _digest_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            block = batch.iloc[at : at + 500]
-            digests = [unit_digests(x)[0] for x in block["text"]]
-            sizes = [len(x) for x in digests]
-            yield pd.DataFrame({
-                "digest": np.concatenate(digests),
-                "doc_id": np.repeat(block["doc_id"].to_numpy("int64"), sizes),
-                "position": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
-            })
-
-
-def later_occurrences(docs: DataFrame) -> DataFrame:
-    """Per document, the units whose digest occurs earlier: doc_id, later array<struct<position, digest>>."""
-    rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    units = rows.mapInPandas(_digest_rows, "digest long, doc_id long, position int")
-    first = units.groupBy("digest").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max(F.struct("doc_id", "position")).alias("last"))
-    # Written once: the join below can then split a digest that a large share of the documents holds.
+#: Bits of a packed value that hold a position; the others order the seeds.
+_PLACE = np.uint64((1 << 28) - 1)
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each ``width`` values in a row."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = np.minimum(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def stretches(hashes: SpanHashes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Seed, digest, first window and end window of the stretches of a text with at least ``min_words`` words."""
+    size = (min_words + 1) // 2
+    seeds = hashes(np.arange(hashes.n - size + 1), size)
+    packed = (seeds & ~_PLACE) | np.arange(len(seeds), dtype=np.uint64)
+    chosen = (_smallest(packed, min_words - size + 1) & _PLACE).astype(int)
+    first = np.flatnonzero(np.diff(chosen, prepend=-1))
+    end = np.append(first[1:], len(chosen))
+    return seeds[chosen[first]].view(np.int64), hashes(first, end - first + min_words - 1).view(np.int64), first, end
+
+
+def _stretch_rows(min_words: int):
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))]
+                for doc_id, text in batch.iloc[at : at + 500][["doc_id", "text"]].itertuples(index=False):
+                    words = words_and_hashes(text)[0]
+                    if len(words) >= min_words:
+                        seeds, digests, _, _ = stretches(SpanHashes(words), min_words)
+                        digests, once = np.unique(digests, return_index=True)
+                        found.append((seeds[once], digests, np.full(len(once), doc_id)))
+                yield pd.DataFrame(dict(zip(("seed", "digest", "doc_id"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    return rows
+
+
+def _window_rows(min_words: int):
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+                for doc_id, text, asked in batch.iloc[at : at + 500][["doc_id", "text", "asked"]].itertuples(index=False):
+                    words = words_and_hashes(text)[0]
+                    if len(words) >= min_words:
+                        hashes = SpanHashes(words)
+                        _, digests, first, end = stretches(hashes, min_words)
+                        wanted = np.flatnonzero(np.repeat(np.isin(digests, asked), end - first))
+                        windows = np.unique(hashes(wanted, min_words).view(np.int64))
+                        found.append((windows, np.full(len(windows), doc_id)))
+                yield pd.DataFrame(dict(zip(("digest", "doc_id"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    return rows
+
+
+def _after_first(rows: DataFrame) -> DataFrame:
+    """The rows (digest, doc_id) whose digest a smaller doc_id has too."""
+    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Written once: the join can then split a digest that a large share of the documents holds.
     repeated = first.where("first < last").select("digest", "first").checkpoint()
-    later = units.join(repeated, "digest").where(F.struct("doc_id", "position") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("position", "digest")).alias("later"))
-
-
-def repeated_spans(text: str | None, later: list, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Character spans of the runs of repeated units with at least ``min_words`` words."""
-    digests, sizes, starts, ends = unit_digests(text)
-    marked = np.zeros(len(digests) + 1, bool)
-    for x in later:
-        k = x["position"]
-        if k < len(digests) and digests[k] == x["digest"]:
-            marked[k] = True
-            marked[k + 1] |= sizes[k] < MIN_WORDS
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], marked[:-1], [False])).astype(int)))
-    runs = [(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if sizes[a:b].sum() >= min_words]
-    if not runs:
+    return rows.join(repeated, "digest").where("doc_id > first").select("digest", "doc_id")
+
+
+def later_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document, the digests of its stretches and windows that an earlier one holds: doc_id, later array<long>."""
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    rows = texts.mapInPandas(_stretch_rows(min_words), "seed long, digest long, doc_id long")
+    ends = lambda name: (F.min(name).alias(f"first_{name}"), F.max(name).alias(f"last_{name}"))
+    seeds = rows.groupBy("seed").agg(*ends("doc_id"), *ends("digest")).where("first_doc_id < last_doc_id")
+    seeds = seeds.select("seed", F.col("first_doc_id").alias("first"), (F.col("first_digest") == F.col("last_digest")).alias("alike")).checkpoint()
+    shared = rows.join(seeds, "seed").where("not alike or doc_id > first").select("digest", "doc_id", "alike").checkpoint()
+    mixed = shared.where("not alike").select("digest", "doc_id")
+    whole = shared.where("alike").select("digest", "doc_id").union(_after_first(mixed))
+    asked = mixed.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_set("digest").alias("asked"))
+    windows = texts.join(asked, "doc_id").mapInPandas(_window_rows(min_words), "digest long, doc_id long").checkpoint()
+    return whole.union(_after_first(windows)).groupBy("doc_id").agg(F.collect_set("digest").alias("later"))
+
+
+def repeated_spans(text: str | None, later: np.ndarray | None, min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """Character spans of the runs that an earlier document (by the digests ``later``) or an earlier part of the text holds."""
+    words, starts, ends = words_and_hashes(text)
+    if len(words) < min_words:
+        return []
+    hashes = SpanHashes(words)
+    windows = hashes(np.arange(len(words) - min_words + 1), min_words).view(np.int64)
+    _, first, kind = np.unique(windows, return_index=True, return_inverse=True)
+    marked = np.arange(len(windows)) >= first[kind] + min_words
+    if later is not None:
+        _, digests, begin, end = stretches(hashes, min_words)
+        marked |= np.isin(windows, later) | np.repeat(np.isin(digests, later), end - begin)
+    if not marked.any():
         return []
+    # A word goes if any of the windows over it does.
+    steps = np.zeros(len(words) + 1, int)
+    steps[: len(marked)] += marked
+    steps[min_words:] -= marked
+    edges = np.flatnonzero(np.diff(np.cumsum(steps) > 0, prepend=False))
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    return [(int(characters[starts[a]]), int(characters[ends[b - 1]])) for a, b in runs]
+    return [(int(characters[starts[a]]), int(characters[ends[b - 1]])) for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeats cut from ``text`` and their original spans in ``removed``; every row stays."""
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
-    def clean(texts: pd.Series, laters: pd.Series) -> pd.DataFrame:
+    def clean(doc_ids: pd.Series, texts: pd.Series, laters: pd.Series) -> pd.DataFrame:
         out = []
-        for text, later in zip(texts, laters, strict=True):
-            spans = [] if later is None else repeated_spans(text, later, min_words)
+        for doc_id, text, later in zip(doc_ids, texts, laters, strict=True):
+            spans = [] if pd.isna(doc_id) else repeated_spans(text, later, min_words)
             for start, end in reversed(spans):
                 text = text[:start] + text[end:]
             out.append((text, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    later = later_occurrences(docs).select(F.col("doc_id").alias("_id"), "later")
-    joined = docs.join(later, F.col("doc_id") == F.col("_id"), "left").withColumn("_clean", clean("text", "later"))
+    later = later_occurrences(docs, min_words).select(F.col("doc_id").alias("_id"), "later")
+    joined = docs.join(later, F.col("doc_id") == F.col("_id"), "left").withColumn("_clean", clean("doc_id", "text", "later"))
     kept = [F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return joined.select(*kept, F.col("_clean.removed").alias("removed"))
 

@@ -58,6 +58,19 @@ def word_hashes(text: str | None) -> np.ndarray:
     return words_and_hashes(text)[0]
 
 
+class SpanHashes:
+    """Hashes of any spans of a text's words, from one running sum over the hashes of the words."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.n = len(words)
+        up, self._down = _Powers.upto(self.n + 1)
+        self._sums = np.zeros(self.n + 1, np.uint64)
+        np.cumsum(words * up[: self.n], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return mix((self._sums[starts + sizes] - self._sums[starts]) * self._down[starts] + np.asarray(sizes).astype(np.uint64))
+
+
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles of ``size`` words.
 

@@ -93,6 +93,31 @@ def test_passage_stays_only_in_the_first_document(spark):
     assert texts[9]["text"] == own[0] and texts[900]["text"] is None
 
 
+def test_every_long_run_of_an_earlier_document_goes(spark):
+    """Made-up texts share runs that start and end anywhere, also inside sentences; compared with a search of all windows."""
+    pick, size = random.Random(11), 40
+    texts = []
+    for k in range(40):
+        words = [w.capitalize() + "." * (pick.random() < 0.5) if pick.random() < 0.1 else w for w in _words(1000 + k, 150)]
+        for _ in range(3 if texts else 0):
+            source, n = pick.choice(texts), pick.choice([25, 39, 40, 41, 55, 90])
+            start, at = pick.randrange(len(source) - n), pick.randrange(len(words))
+            words[at:at] = source[start : start + n]
+        texts.append(words)
+    texts.append(["la"] * 100)
+    seen, want = set(), {}
+    for k, words in enumerate(texts):
+        lower = [w.lower() for w in words]
+        windows = [tuple(lower[i : i + size]) for i in range(len(words) - size + 1)]
+        gone = {i + j for i, w in enumerate(windows) if w in seen or w in windows[: max(0, i - size + 1)] for j in range(size)}
+        want[k] = [w for i, w in enumerate(words) if i not in gone]
+        seen.update(windows)
+    source = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: r["text"].split() for r in repeated_units.remove_repeats(source, size).collect()}
+    assert got == want
+    assert len(want[40]) == 40 and sum(map(len, want.values())) < sum(map(len, texts)) - 1000
+
+
 def test_sequences_hold_every_word_without_conflicts(docs):
     rows = packing.pack_documents(docs, capacity=50).collect()
     sizes = Counter()
