@@ -41,7 +41,12 @@ BROADCAST_ROWS = 2_000_000
 #: Nodes, set sizes and profiles of some documents.
 _Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-_SUMMARY = "doc_id long, node long, n_shingles long, first array<long>, profile binary"
+_SUMMARY = "doc_id long, row long, node long, n_shingles long, first array<long>, profile binary"
+
+
+def _row() -> Column:
+    """One number for a doc_id, or none, with its text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row")
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -79,17 +84,17 @@ def summaries(docs: DataFrame) -> DataFrame:
         known, rank = shared.value
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"], strict=True):
                 shingles = shingle_set(text)
                 n = len(shingles)
                 at = np.minimum(np.searchsorted(known, shingles), max(0, len(known) - 1))
                 place = np.where(known[at] == shingles, rank[at], -1) if len(known) else np.zeros(n)
                 first = shingles[np.argsort(place, kind="stable")[: n + n * SIMILARITY // -100 + 1]] if n else shingles
                 profile = np.minimum(np.bincount(shingles >> np.uint64(56), minlength=CELLS), 255).astype(np.uint8)
-                rows.append((doc_id, _digest(shingles), n, first.view(np.int64), profile.tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "node", "n_shingles", "first", "profile"]).astype({"doc_id": "Int64"})
+                rows.append((doc_id, row, _digest(shingles), n, first.view(np.int64), profile.tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "row", "node", "n_shingles", "first", "profile"]).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(summarise, _SUMMARY)
+    return docs.select(F.col("doc_id").cast("long"), _row(), "text").mapInPandas(summarise, _SUMMARY)
 
 
 def _may_link(n_a: str, profile_a: str, n_b: str, profile_b: str) -> Column:
@@ -184,33 +189,34 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given nodes (node, doc_id), from the text of one document each."""
+    """(node, shingles) of the given nodes (node, row), from the text of one row each."""
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 block = batch.iloc[at : at + 500]
-                # Rows that repeat an id with another text don't have the digest asked for.
-                sets = [(k, x.view(np.int64)) for k, x in zip(block["node"], map(shingle_set, block["text"]), strict=True) if _digest(x) == k]
+                sets = [(k, shingle_set(x).view(np.int64)) for k, x in zip(block["node"], block["text"], strict=True)]
                 yield pd.DataFrame(sets, columns=["node", "shingles"])
 
     asked = broadcast_if_small(nodes, BROADCAST_ROWS)
-    return docs.select("doc_id", "text").join(asked, "doc_id").select("node", "text").mapInPandas(whole, "node long, shingles array<long>")
+    texts = docs.select("doc_id", "text")
+    # Any number of rows without an id may hold the same text; one of them is enough.
+    texts = texts.where("doc_id is not null").union(texts.where("doc_id is null").dropDuplicates(["text"]))
+    return texts.select(_row(), "text").join(asked, "row").select("node", "text").mapInPandas(whole, "node long, shingles array<long>")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row of ``docs``.
-
-    Texts without words have no shingles, link with nothing and are their own component. Rows
-    without a doc_id take part, but never name a component.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, row, n_shingles, component (null without words) and component_id of every row of ``docs``."""
     spark = docs.sparkSession
     summaries(docs).write.parquet(path := work_dir(spark, "similar-documents"))
     summary = spark.read.parquet(path)
     worded = summary.where("n_shingles > 0")
     nodes = worded.groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("profile").alias("profile")
-    ).where("doc_id is not null").checkpoint()
+        F.min("doc_id").alias("doc_id"),
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("row"),
+        F.first("n_shingles").alias("n"),
+        F.first("profile").alias("profile"),
+    ).checkpoint()
     regions = _regions(nodes, worded).checkpoint()
     members = regions.where("near").select("pivot", "node")
     apart = _block_pairs(regions.where("not near"), regions, nodes, around_pivots=True).checkpoint()
@@ -218,7 +224,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ordered = members.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
     pairs = ordered.union(apart.where("not near").select("a", "b")).distinct().checkpoint()
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = _whole_sets(docs, nodes.select("node", "doc_id").join(asked, "node", "left_semi")).checkpoint()
+    sets = _whole_sets(docs, nodes.select("node", "row").join(asked, "node", "left_semi")).checkpoint()
     links = _verified(pairs, sets).checkpoint()
     # Members that might have linked to their pivot but didn't are joined again with its other members.
     linked = links.select(F.col("a").alias("pivot"), F.col("b").alias("node")).union(links.select("b", "a"))
@@ -227,9 +233,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     components = connected_components(links)
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_node = named.join(names, "component").select("node", "component_id").checkpoint()
-    rows = summary.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
-    return rows.join(of_node, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    of_node = named.join(names, "component").select("node", "component", "component_id").checkpoint()
+    rows = summary.select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
+    return rows.join(of_node, "node", "left").select("doc_id", "row", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row of ``docs``.
+
+    Texts without words have no shingles, link with nothing and are their own component. Rows
+    without a doc_id take part, but never name a component: a group of them alone has none.
+    """
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,17 @@ def test_similar_documents_match_all_pairs(docs):
     assert similar_documents.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_documents_link_beside_rows_without_id(spark):
+    # Made-up near copies: in each group one of three has no id, and may be the one the others are compared with.
+    rows = []
+    for group in range(12):
+        words = _words(300 + group, 150)
+        for copy in range(3):
+            rows.append((None if copy == 2 else 10 * group + copy, " ".join([*words[:-1], f"end{copy}"])))
+    got = similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 36 and Counter(r["component_id"] for r in got) == {10 * group: 3 for group in range(12)}
+
+
 def test_rule_measures_match_plain_counts(docs):
     got = {r["doc_id"]: r for r in rule_ledger.rule_ledger(docs).collect()}
     assert len(got) == 36
