@@ -15,7 +15,7 @@ from spokeline.llm.language import UNKNOWN, fit_language, predict_language
 from spokeline.llm.packing import pack_documents
 from spokeline.llm.pairwise_quality import CUT, fit_quality, score_quality
 from spokeline.llm.repeated_units import remove_repeats
-from spokeline.llm.similar_documents import similar_documents
+from spokeline.llm.similar_documents import distinct_documents
 from spokeline.session import work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -34,9 +34,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones, that with the smallest id."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keep one document of each group of similar ones, that with the smallest id.
+
+    Documents without an id, and different texts under one id, stay unless they resemble another one.
+    """
+    return distinct_documents(docs).select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -247,6 +247,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return _grouped(docs).select("doc_id", "n_shingles", "component_id")
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` per group of similar ones, that with the smallest doc_id.
+
+    A row without a doc_id stays only if no similar one has an id. Different texts under one id are
+    different documents. Texts without words resemble nothing; only repeats of id and text go.
+    """
+    alone = F.when(F.col("component").isNull(), F.col("row"))
+    first = _grouped(docs).groupBy("component", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("_row"))
+    return docs.withColumn("_row", _row()).join(first.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of similar documents: doc_id, n_shingles, component_id."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))

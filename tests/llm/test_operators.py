@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+import corpus_pipeline
 from spokeline.llm import (
     language,
     nearest,
@@ -75,6 +76,15 @@ def test_similar_documents_link_beside_rows_without_id(spark):
     assert len(got) == 36 and Counter(r["component_id"] for r in got) == {10 * group: 3 for group in range(12)}
 
 
+def test_only_copies_go_whatever_their_ids(spark):
+    # Made-up texts under missing, reused and plain ids.
+    a, b, c, d, e = (" ".join(_words(400 + k, 60)) for k in range(5))
+    rows = [(1, a), (2, a), (None, a), (None, b), (None, b), (None, c), (5, d), (5, e), (5, e), (None, None)]
+    source = spark.createDataFrame([(k, text, "en", "s", 1) for k, text in rows], f"{DOCS}, n_chars long").repartition(3)
+    got = corpus_pipeline.drop_similar(spark, source, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in got) == Counter([(1, a), (None, b), (None, c), (5, d), (5, e), (None, None)])
+
+
 def test_rule_measures_match_plain_counts(docs):
     got = {r["doc_id"]: r for r in rule_ledger.rule_ledger(docs).collect()}
     assert len(got) == 36
