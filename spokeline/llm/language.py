@@ -26,6 +26,7 @@ from spokeline.llm.labelled import in_fold, labelled_texts
 
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
+#: Training documents per language, so that a rare language is learned however large the corpus is.
 MAX_LABELLED_ROWS = 4_000
 CELLS = 1024
 
@@ -109,13 +110,12 @@ def _separator(rows: DataFrame) -> Linear:
 
 
 def fit_language(docs: DataFrame, max_rows: int = MAX_LABELLED_ROWS) -> LanguageModel:
-    """Fit on at most ``max_rows`` documents with a language, outside the held-out fold, taken by hash."""
+    """Fit on about ``max_rows`` documents of each language, or all if it has fewer, taken by hash outside the held-out fold."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    sample = (
-        known.where(~in_fold(F.col("doc_id"), FOLDS, HELD_OUT))
-        .groupBy("doc_id").agg(F.min("lang").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    )
+    labelled = known.where(~in_fold(F.col("doc_id"), FOLDS, HELD_OUT)).groupBy("doc_id").agg(F.min("lang").alias("label"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("n"))
+    sample = labelled.join(F.broadcast(sizes), "label").where(place < max_rows / F.col("n")).select("doc_id", "label")
     profile = F.udf(lambda text: letter_profile(text).tolist(), "array<double>")
     rows = labelled_texts(docs, sample).select("label", array_to_vector(profile("text")).alias("features")).persist()
     families: dict[str, list[str]] = {}

@@ -243,6 +243,13 @@ def test_marking_terms_do_not_depend_on_the_split(spark):
     assert whole == split == ["scum "]
 
 
+def test_rare_languages_are_learned_from_large_corpora(spark):
+    # Made-up texts: one language in a hundred documents.
+    rows = [(k, " ".join(_words(k, 20)), "fr" if k % 100 == 0 else "en") for k in range(1000)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=20)
+    assert sorted(sum(model.families.values(), [])) == ["en", "fr"]
+
+
 def test_classifiers_on_held_out_rows(spark):
     # Made-up texts in two alphabets' worth of languages, with made-up insults and junk.
     rows, labels = [], []
