@@ -2,12 +2,15 @@
 
 Each stage takes the documents that the stage before it kept, as rereadable Parquet, and decides on
 all of them. ``python corpus_pipeline.py DATA_DIR OUTPUT`` runs the whole chain with spark-submit.
+OUTPUT holds the text of every piece; ``first_word`` counts the words left after repeats were cut.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +51,22 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs)
+    """Pack the documents into training sequences; each piece comes with its text."""
+
+    @F.pandas_udf("string")
+    def piece(texts: pd.Series, first: pd.Series, size: pd.Series) -> pd.Series:
+        out = []
+        for text, k, n in zip(texts, first, size, strict=True):
+            words = list(re.finditer("[^ \\t-\\r]+", text))
+            out.append(text[words[k].start() : words[k + n - 1].end()])
+        return pd.Series(out, dtype=object)
+
+    # Packing names documents by id; a number for id and text also tells apart those without an id of their own.
+    row = F.xxhash64("doc_id", "text")
+    texts = docs.select(row.alias("row"), F.col("doc_id").alias("id"), "text").dropDuplicates(["row"])
+    pieces = pack_documents(docs.withColumn("doc_id", row)).withColumnRenamed("doc_id", "row")
+    text = piece("text", "first_word", "n_words").alias("text")
+    return pieces.join(texts, "row").select("sequence", "place", F.col("id").alias("doc_id"), "first_word", "n_words", text)
 
 
 STAGES = [

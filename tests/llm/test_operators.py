@@ -155,6 +155,15 @@ def test_sequences_hold_every_word_without_conflicts(docs):
         assert sum(r["n_words"] for r in inside) <= 50 and len(named) == len(set(named))
 
 
+def test_packed_pieces_carry_their_text(spark):
+    # Made-up texts, one longer than a sequence, under missing and reused ids.
+    rows = [(1, " ".join(_words(1, 2500))), (None, "no id  here"), (None, "nor\there"), (2, " one "), (2, "two words")]
+    got = corpus_pipeline.pack(spark, spark.createDataFrame([(*x, "en", None) for x in rows], DOCS), "").collect()
+    held = Counter((r["doc_id"], w) for r in got for w in r["text"].split())
+    assert held == Counter((k, w) for k, text in rows for w in text.split())
+    assert len(got) == 7 and all(len(r["text"].split()) == r["n_words"] for r in got)
+
+
 def test_neighbours_match_brute_force(spark):
     pick = random.Random(3)
     rows = [(k, [pick.gauss(0, 1) for _ in range(16)]) for k in range(300)]
