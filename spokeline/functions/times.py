@@ -20,6 +20,11 @@ def start_date(c: Column) -> Column:
     return F.when(valid, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
+def trip_time(c: Column) -> Column:
+    """TIMESTAMP_NTZ of a valid ``yyyy-MM-dd HH:mm:ss`` time, else null."""
+    return F.when(c.rlike(_TRIP_TIME_TEXT), c.try_cast("timestamp_ntz"))
+
+
 def year_month(day: Column) -> Column:
     """``yyyy-MM`` text of a date; null with it."""
     return F.date_format(day, "yyyy-MM")

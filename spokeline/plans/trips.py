@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.operators import reports, trips
-from spokeline.session import work_dir
+from spokeline.operators import fleet, forecast, reports, trips
+from spokeline.session import cut_lineage, work_dir
 from spokeline.sources.tables import read_table
 
 
@@ -83,6 +83,31 @@ def avg_duration_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.avg_duration_by_gender(_prepared(spark, data_dir))
 
 
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures expected per station in the coming week, and for the last known week beside the real ones."""
+    return forecast.station_demand_forecast(cut_lineage(spark, forecast.daily_demand(_prepared(spark, data_dir))))
+
+
+def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bikes on the road at one moment of each day."""
+    return fleet.peak_bikes_in_use(_prepared(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that were carried to another station between two trips."""
+    return fleet.bike_relocations(_prepared(spark, data_dir))
+
+
+def route_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and typical durations per route."""
+    return fleet.route_trip_times(_prepared(spark, data_dir))
+
+
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes to carry between stations each night."""
+    return fleet.rebalancing_plan(_prepared(spark, data_dir))
+
+
 # --- the same queries restated in SQL (DuckDB dialect), for tests ----------------
 # Each statement restates one query over the ``trip_rows`` table; tests compare
 # the DataFrame result with it.
