@@ -64,10 +64,10 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(x) for x in batch["text"]]
-            if sets:
+            for at in range(0, len(batch), 2_500):
+                sets = [shingle_set(x) for x in batch["text"].iloc[at : at + 2_500]]
                 shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-                yield pd.DataFrame({"shingle": shingles[counts >= 4].view(np.int64), "n": counts[counts >= 4]})
+                yield pd.DataFrame({"shingle": shingles[counts >= 3].view(np.int64), "n": counts[counts >= 3]})
 
     totals = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = totals.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
@@ -113,7 +113,8 @@ def _may_link(n_a: str, profile_a: str, n_b: str, profile_b: str) -> Column:
 
 def _regions(nodes: DataFrame, summary: DataFrame) -> DataFrame:
     """(pivot, node, near): members of each region but its pivot; near: may link to the pivot."""
-    entries = summary.select("node", F.explode("first").alias("shingle"))
+    # Shuffled once, for both the pivots and the join with them.
+    entries = summary.select("node", F.explode("first").alias("shingle")).repartition("shingle")
     pivots = entries.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     members = entries.join(pivots.select("shingle", "pivot"), "shingle").where("node != pivot").select("pivot", "node").distinct()
     pivot = nodes.select(F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("profile").alias("pivot_profile"))

@@ -8,7 +8,7 @@ without labels. Its posterior then labels a sample of documents, on which a line
 over the single terms is trained; that classifier scores every text.
 
 Null and empty texts hold no term and get the lowest scores. Repeated rows get equal scores.
-Without a labelled toxic document only the listed words vote.
+Without a labelled toxic document only the listed words vote; a model fitted on no document scores 0.5.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ def marking_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 seen[int(label > 0)].update(beginnings(text_terms(text)))
             terms = list(seen[0].keys() | seen[1].keys())  # another batch may hold a term in the other class
-            yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
+            if terms:
+                yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
 
     totals = sample.select("text", "label").mapInPandas(count, "term string, toxic long, clean long")
     totals = totals.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -154,6 +155,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return pd.Series([terms.votes(terms.counts(x)) for x in texts], dtype="int64")
 
     counted = docs.select(votes("text").alias("votes")).groupBy("votes").count().toPandas()
+    if counted.empty:
+        return ToxicityModel(terms, np.zeros(len(terms.index)), 0.0)
     posteriors = label_posteriors(counted["votes"].to_numpy(), counted["count"].to_numpy(), terms.n_voters)
     share = dict(zip(counted["votes"].tolist(), posteriors.tolist(), strict=True))
 

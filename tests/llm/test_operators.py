@@ -252,6 +252,16 @@ def test_marking_terms_do_not_depend_on_the_split(spark):
     assert whole == split == ["scum "]
 
 
+def test_labelled_texts_without_letters(spark):
+    # Made-up rows, each in a task of its own: empty, null and plain labelled texts.
+    rows = [(1, ""), (2, None), (3, "12 ."), (4, "a fine day"), (5, "you idiot")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5, "doc_id")
+    labels = spark.createDataFrame([(k, int(k == 5)) for k, _ in rows], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).count() == 5
+    none = docs.limit(0)
+    assert toxicity.score_toxicity(none, toxicity.fit_toxicity(none, labels)).count() == 0
+
+
 def test_rare_languages_are_learned_from_large_corpora(spark):
     # Made-up texts: one language in a hundred documents.
     rows = [(k, " ".join(_words(k, 20)), "fr" if k % 100 == 0 else "en") for k in range(1000)]
