@@ -52,6 +52,11 @@ def parse_raw_fields(text: Column) -> Column:
     return F.get(F.transform(F.array(parsed), one), F.lit(0))  # a lambda, so that the text is parsed once
 
 
+def computed_once(*values: Column) -> Column:
+    """Named values as columns of their own that later filters and projections read instead of working them out again."""
+    return F.inline(F.array(F.struct(*values)))
+
+
 def is_corrupt_payload(value: Column, parsed: Column) -> Column:
     """True when a payload is null, empty or not one JSON object."""
     return (

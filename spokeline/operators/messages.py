@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.functions.messages import (
-    is_corrupt_payload, json_value, parse_raw_fields, typed_trip_fields, utf8_text,
+    computed_once, is_corrupt_payload, json_value, parse_raw_fields, typed_trip_fields, utf8_text,
 )
 from spokeline.schemas import DEFAULT_TOPICS, TRIP_COLUMNS
 
@@ -62,7 +62,7 @@ def decode_trip_payload(messages: DataFrame, keep=("topic", "partition", "offset
     """
     parsed = messages.select(
         *keep, "key", "value",
-        parse_raw_fields(utf8_text(F.col("value"))).alias("_p"),
+        computed_once(parse_raw_fields(utf8_text(F.col("value"))).alias("_p")),
     ).withColumn("corrupt", is_corrupt_payload(F.col("value"), F.col("_p")))
     return parsed.select(
         *keep,
@@ -107,7 +107,7 @@ def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload cannot be decoded, with a reason: null, empty or invalid_json."""
     parsed = messages.select(
         "topic", "partition", "offset", "timestamp", "value",
-        parse_raw_fields(utf8_text(F.col("value"))).alias("_p"),
+        computed_once(parse_raw_fields(utf8_text(F.col("value"))).alias("_p")),
     )
     return parsed.where(is_corrupt_payload(F.col("value"), F.col("_p"))).select(
         "topic", "partition", "offset", "timestamp",

@@ -13,6 +13,7 @@ All of it is row-wise projection: no shuffle, no Python.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.functions.messages import computed_once
 from spokeline.functions.numbers import grouped_double, is_blank_cell, strict_long
 from spokeline.functions.times import start_date
 from spokeline.schemas import (
@@ -39,10 +40,10 @@ def _checked(raw: DataFrame, keep=()) -> DataFrame:
     typed = raw.select(
         *[F.col(k) for k in keep],
         *[F.col(c) for c in TRIP_COLUMNS],
-        *[
+        computed_once(*[
             (strict_long(F.col(c)) if c in INTEGER_FIELDS else grouped_double(F.col(c))).alias(f"_v_{c}")
             for c in NUMERIC_FIELDS_IN_ORDER
-        ],
+        ]),
     )
     bad = {c: ~is_blank_cell(F.col(c)) & F.col(f"_v_{c}").isNull() for c in NUMERIC_FIELDS_IN_ORDER}
     first_bad = F.coalesce(*[F.when(bad[c], F.lit(c)) for c in NUMERIC_FIELDS_IN_ORDER])

@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeline.operators import documents
-from spokeline.plans.tables import upsert_latest
+from spokeline.operators import documents, readings
+from spokeline.plans.tables import read_current, upsert_latest, write_version
 from spokeline.schemas import FLAT_RECORD_COLUMNS
-from spokeline.session import work_dir
+from spokeline.session import cut_lineage, work_dir
 from spokeline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -94,3 +94,23 @@ def current_record_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work_dir(spark, "current_records")
     merge_current_records(spark, table, docs)
     return merge_current_records(spark, table, docs).select(*FLAT_RECORD_COLUMNS)
+
+
+def merge_level_history(spark: SparkSession, table_path: str, docs: DataFrame) -> DataFrame:
+    """Merge documents into a history of every entity's levels; returns ``id, level, valid_from, valid_to, readings``.
+
+    The readings are kept beside the periods, so a late one can split, join or move
+    periods, and a repeated one changes nothing. Only periods of entities in ``docs``
+    are worked out again. If a run breaks off between the two tables, merging the
+    same documents again completes it.
+    """
+    new = cut_lineage(spark, readings.level_readings(docs))
+    known = read_current(spark, f"{table_path}/readings")
+    rows = new if known is None else readings.latest_readings(known.unionByName(new))
+    rows = write_version(spark, f"{table_path}/readings", rows)
+    touched = new.select("id").distinct()
+    periods = readings.level_periods(rows.join(touched, "id", "left_semi"))
+    before = read_current(spark, f"{table_path}/periods")
+    if before is not None:
+        periods = before.join(touched, "id", "left_anti").unionByName(periods)
+    return write_version(spark, f"{table_path}/periods", periods)

@@ -94,3 +94,13 @@ def test_landing_write_is_rebalanced(spark):
     from spokeline.plans.report_job import landing_rows
 
     assert "REBALANCE_PARTITIONS_BY_COL" in _plan(landing_rows(_raw(spark)))
+
+
+def test_messages_are_parsed_once(spark):
+    from spokeline.operators import messages
+    from spokeline.schemas import MESSAGE_SCHEMA
+
+    log = spark.createDataFrame([], MESSAGE_SCHEMA)
+    for query in (messages.topic_fanout_gaps, messages.duplicate_deliveries, messages.latest_trip_per_id):
+        plan = query(log)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") <= 1
