@@ -66,3 +66,18 @@ def test_history_does_not_depend_on_arrival(spark, scratch, order):
         got = merge_level_history(spark, scratch, docs)
     assert sorted((tuple(r) for r in got.collect()), key=lambda r: (r[0], r[2])) == _history(rows)
     assert {r[3] is None for r in _history(rows)} == {True, False}
+
+
+def test_lines_are_corrupt_unless_one_object(spark):
+    from spokeline.operators.documents import flatten_records
+    from spokeline.sources.documents import document_scan, parse_document_lines
+
+    # Made-up lines: valid objects with odd ids, and lines with something else in them.
+    good = ['{"records":[{"id":"7","info":{"age":NaN}},{"id":1.5},{"id":8},null]}', "{}", ' {"metadata":{"source":"s"}} ', '{"records":null}']
+    bad = ['{"records":[]} junk', "{} {}", "{},{}", '{"records":[', "", "[]", "5", "null", None]
+    lines = spark.createDataFrame([("f", k, x) for k, x in enumerate(good + bad)], "file_name string, line_no long, line string")
+    parsed = parse_document_lines(lines)
+    got = {r["line_no"]: r for r in document_scan(parsed).collect()}
+    assert [got[k]["corrupt"] for k in range(len(got))] == [False] * len(good) + [True] * len(bad)
+    assert got[0]["n_records"] == 4 and got[2]["source"] == "s" and got[3]["n_records"] is None
+    assert [r["id"] for r in flatten_records(parsed).collect()] == [7, None, 8]
