@@ -11,7 +11,6 @@ no labelled text every document is ``und``; with one language, every text with a
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -36,7 +35,6 @@ FAMILIES = {
     "romance": ("fr", "es", "it", "pt", "ro", "ca", "gl"),
     "slavic": ("ru", "uk", "be", "pl", "cs", "sk", "bg", "sr", "hr", "sl"),
 }
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def family_of(lang: str) -> str:
@@ -115,7 +113,7 @@ def fit_language(docs: DataFrame, max_rows: int = MAX_LABELLED_ROWS) -> Language
     labelled = known.where(~in_fold(F.col("doc_id"), FOLDS, HELD_OUT)).groupBy("doc_id").agg(F.min("lang").alias("label"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sizes = labelled.groupBy("label").agg(F.count("*").alias("n"))
-    sample = labelled.join(F.broadcast(sizes), "label").where(place < max_rows / F.col("n")).select("doc_id", "label")
+    sample = labelled.join(sizes, "label").where(place < max_rows / F.col("n")).select("doc_id", "label")
     profile = F.udf(lambda text: letter_profile(text).tolist(), "array<double>")
     rows = labelled_texts(docs, sample).select("label", array_to_vector(profile("text")).alias("features")).persist()
     families: dict[str, list[str]] = {}
@@ -139,7 +137,7 @@ def fit_language(docs: DataFrame, max_rows: int = MAX_LABELLED_ROWS) -> Language
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``lang_score`` (0..1); its other columns are kept."""
+    """``docs`` with ``lang_pred`` and ``lang_score`` (0..1), which replace columns of these names; others are kept."""
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -147,12 +145,13 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for k in range(0, len(texts), 500):
             block = texts.iloc[k : k + 500]
             found, certain = model.predict(np.stack([letter_profile(x) for x in block]))
-            lettered = np.array([bool(x and _LETTER.search(x)) for x in block])
+            lettered = np.array([any(map(str.isalpha, x or "")) for x in block])
             langs += np.where(lettered, np.array(found, object), UNKNOWN).tolist()
             scores += np.where(lettered, certain, 0).tolist()
         return pd.DataFrame({"lang_pred": langs, "lang_score": scores})
 
-    return docs.withColumn("_predicted", predict("text")).select(*docs.columns, "_predicted.*")
+    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    return docs.withColumn("_predicted", predict("text")).select(*kept, "_predicted.*")
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:

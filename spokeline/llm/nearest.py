@@ -2,9 +2,11 @@
 
 Vectors are scaled to length 1 and projected on random lines. Per block of vectors each line keeps
 one sorted array. A query opens a window around its own projection on every line; a vector found in
-many windows collides with the query often and is probably near. Vectors that reach a threshold of
-collisions are verified by their true cosine. If too few are found, all windows widen (virtual
-rehashing: the same arrays serve every radius), until a window holds the block.
+many windows collides with the query often and is probably near. The true distances of those that
+collide most bound how far the nearest can be. The windows then widen to that radius (virtual
+rehashing: the same arrays serve every radius), and every vector that collides as often as one within
+the radius should is verified by its true cosine. Some neighbours are missed: ``SLACK`` says how many,
+and ``exact`` verifies every vector instead.
 
 Vectors that are null, zero, or hold null or non-finite components take no part. Rows with equal
 ids and vectors count as one. Queries never find their own id. Ties go to the smaller id.
@@ -12,6 +14,8 @@ ids and vectors count as one. Queries never find their own id. Ties go to the sm
 
 from __future__ import annotations
 
+from math import erf
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,22 +24,18 @@ from pyspark.sql import functions as F
 LINES = 192
 BLOCK_ROWS = 8_192
 QUERY_BLOCK_ROWS = 4_096
-#: Vectors at this cosine should be found: the first windows and the threshold are set for it.
-TARGET_COSINE = 0.33
-WINDOW = 1.0
-#: Standard deviations that the threshold lies below the collisions expected at the target.
-SLACK = 1.3
+#: Half the width of a window, as a share of the radius searched, and the first radius.
+WINDOW = 0.9
+FIRST_RADIUS = 0.8
+#: Standard deviations that the threshold lies below the collisions expected at the radius. With 1.8, a
+#: neighbour just within it is found 96 times in 100, a nearer one more often.
+SLACK = 1.8
+#: Most frequent colliders whose distance is taken first, for each neighbour wanted.
+PROBES = 8
 
 RESULT = "query_id long, vec_id long, score double"
 
 
-def _share_within(width: float, cosine: float) -> float:
-    """Chance that projections of two unit vectors at this cosine differ by less than ``width``."""
-    from math import erf, sqrt
-
-    return erf(width / sqrt(2 * (2 - 2 * cosine)) / sqrt(2)) if cosine < 1 else 1.0
-
-
 class SortedLines:
     """One block of unit vectors with its sorted projections."""
 
@@ -46,19 +46,24 @@ class SortedLines:
         self._order = np.argsort(projected, axis=1).astype(np.int32)
         self._sorted = np.take_along_axis(projected, self._order, axis=1)
 
+    def _collisions(self, at: np.ndarray, radius: float) -> np.ndarray:
+        """On how many lines each vector lies in the window around the query's projections ``at``."""
+        width = WINDOW * radius
+        found = [o[slice(*np.searchsorted(s, (x - width, x + width)))] for o, s, x in zip(self._order, self._sorted, at, strict=True)]
+        return np.bincount(np.concatenate(found), minlength=len(self.vectors))
+
     def near(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of the vectors that collide often enough with a unit query."""
+        """Positions of the vectors that collide with a unit query as often as its ``wanted`` nearest should."""
         at, n = query @ self._lines, len(self.vectors)
-        width = WINDOW
-        while True:
-            found = [o[slice(*np.searchsorted(s, (x - width, x + width)))] for o, s, x in zip(self._order, self._sorted, at, strict=True)]
-            collisions = np.bincount(np.concatenate(found), minlength=n)
-            share = _share_within(width, TARGET_COSINE)
-            least = len(at) * share - SLACK * (len(at) * share * (1 - share)) ** 0.5
-            chosen = np.flatnonzero(collisions >= least)
-            if len(chosen) >= min(wanted, n) or width > 8:
-                return chosen if len(chosen) >= min(wanted, n) else np.arange(n)
-            width *= 1.5
+        if n <= wanted:
+            return np.arange(n)
+        probes = np.argpartition(-self._collisions(at, FIRST_RADIUS), PROBES * wanted)[: PROBES * wanted] if n > PROBES * wanted else np.arange(n)
+        cosine = np.partition(self.vectors[probes] @ query, -wanted)[-wanted]
+        # Copies of the query lie at distance 0; a window needs some width for rounding.
+        radius = max(1e-6, 2 - 2 * cosine) ** 0.5
+        share = erf(WINDOW / 2**0.5)  # projections differ by a normal value as wide as the distance
+        least = len(at) * share - SLACK * (len(at) * share * (1 - share)) ** 0.5
+        return np.union1d(probes, np.flatnonzero(self._collisions(at, radius) >= least))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -73,11 +78,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, lines: int = LINES, seed: int = 7) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, lines: int = LINES, seed: int = 7, exact: bool = False) -> DataFrame:
     """The ``k`` largest cosines per query: query_id, rank, vec_id, score.
 
     Vectors and queries are dealt into blocks of bounded size, and every block of queries visits every
-    block of vectors; only ``k`` rows per query leave a visit.
+    block of vectors; only ``k`` rows per query leave a visit. With ``exact``, no neighbour is missed.
     """
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)
     n_vectors, n_queries = vectors.count(), queries.count()
@@ -104,9 +109,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, lines: i
                     continue
                 query = np.asarray(query, float) / np.abs(query).max()
                 query /= np.linalg.norm(query)
-                near = index.near(query, 4 * k + 1)
+                near = np.arange(len(ids)) if exact else index.near(query, k + 1)
                 near = near[ids[near] != query_id]
-                scores = np.clip(unit[near] @ query, -1, 1)
+                # Summed row by row, so that equal vectors get equal scores to the last digit.
+                scores = np.clip((unit[near] * query).sum(axis=1), -1, 1)
                 best = np.lexsort((ids[near], -scores))[:k]
                 rows += zip([query_id] * len(best), ids[near][best].tolist(), scores[best].tolist(), strict=True)
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])

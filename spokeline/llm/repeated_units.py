@@ -138,7 +138,10 @@ def repeated_spans(text: str | None, later: np.ndarray | None, min_words: int =
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeats cut from ``text`` and their original spans in ``removed``; every row stays."""
+    """``docs`` with repeats cut from ``text`` and their original spans in ``removed``; every row stays.
+
+    A column ``removed`` of ``docs`` is replaced; all others are kept.
+    """
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def clean(doc_ids: pd.Series, texts: pd.Series, laters: pd.Series) -> pd.DataFrame:
@@ -150,9 +153,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             out.append((text, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    later = later_occurrences(docs, min_words).select(F.col("doc_id").alias("_id"), "later")
-    joined = docs.join(later, F.col("doc_id") == F.col("_id"), "left").withColumn("_clean", clean("doc_id", "text", "later"))
-    kept = [F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    later = later_occurrences(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("later").alias("_later"))
+    joined = docs.join(later, F.col("doc_id") == F.col("_id"), "left").withColumn("_clean", clean("doc_id", "text", "_later"))
+    kept = [F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed"]
     return joined.select(*kept, F.col("_clean.removed").alias("removed"))
 
 

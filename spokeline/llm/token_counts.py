@@ -126,6 +126,7 @@ def edited_counts(docs: DataFrame, edits: str, ranks: bytes) -> DataFrame:
 
     ``n_encoded`` is how many pieces were encoded for both counts. ``ranks`` is the content of a
     rank file (about 1 MB), sent along with the tasks so that executors need no copy of the file.
+    The three counts replace columns of their names. An edit without a start or an end changes nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -136,11 +137,14 @@ def edited_counts(docs: DataFrame, edits: str, ranks: bytes) -> DataFrame:
         for text, spans in zip(texts, changes, strict=True):
             tree = TokenTree(text or "", lambda x: len(encode(x)))
             before = tree.total
-            tree.edit([(x["start"], x["end"], x["text"] or "") for x in (spans if spans is not None else ())])
+            usable = [x for x in (spans if spans is not None else ()) if x is not None and pd.notna(x["start"]) and pd.notna(x["end"])]
+            # Offsets arrive as floats where any of the column is null.
+            tree.edit([(int(x["start"]), int(x["end"]), x["text"] or "") for x in usable])
             rows.append((before, tree.total, tree.encoded))
         return pd.DataFrame(rows, columns=["n_tokens", "n_tokens_edited", "n_encoded"])
 
-    return docs.withColumn("_counts", count("text", edits)).select(*docs.columns, "_counts.*")
+    kept = [c for c in docs.columns if c not in ("n_tokens", "n_tokens_edited", "n_encoded")]
+    return docs.withColumn("_counts", count("text", edits)).select(*kept, "_counts.*")
 
 
 def personal_data_edits(text: str) -> Column:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -289,3 +290,40 @@ def test_classifiers_on_held_out_rows(spark):
     assert len(scored) == 246 and right(scored, "good", lambda k: k % 7 != 0) >= 230
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).selectExpr("doc_id", "toxicity >= 0.3 as toxic").collect()
     assert right(scored, "toxic", lambda k: k % 5 == 0) >= 230
+
+
+def test_search_verifies_few_vectors_and_finds_most_neighbours():
+    """On made-up clusters: at least 0.9 of the true neighbours, from less than half of the vectors."""
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.standard_normal((300, 48)), 8, axis=0) + 1.2 * rng.standard_normal((2400, 48))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = nearest.SortedLines(vectors, rng.standard_normal((48, nearest.LINES)))
+    found = verified = 0
+    for k in range(0, 2400, 40):
+        near = index.near(vectors[k], 6)
+        true = np.argsort(-(vectors @ vectors[k]))[:6]
+        found += np.isin(true, near).sum()
+        verified += len(near)
+    assert found >= 0.9 * 6 * 60
+    assert verified < 0.5 * 2400 * 60
+
+
+def test_equal_vectors_come_in_order_of_their_ids(spark):
+    rows = [(k, [0.1 * (k % 3) + 0.3, 0.7, -0.2]) for k in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for exact in (False, True):
+        found = nearest.nearest_vectors(vectors, vectors.where("vec_id = 0"), exact=exact).orderBy("rank").collect()
+        assert [r["vec_id"] for r in found] == [3, 6, 9, 12, 15]
+
+
+def test_columns_of_the_same_names_are_replaced(spark):
+    docs = spark.createDataFrame(
+        [(1, "good morning to all of you", "en", "x", "x", "x", "x", [(None, 3, "y"), (0, 4, "fine")]), (2, "² ½ 3", "en", "x", "x", "x", "x", None)],
+        "doc_id long, text string, lang string, lang_pred string, later string, removed string, n_tokens string, edits array<struct<start:int,end:int,text:string>>",
+    )
+    named = language.predict_language(docs, language.fit_language(docs))
+    assert {r["doc_id"]: r["lang_pred"] for r in named.collect()} == {1: "en", 2: "und"}
+    cut = repeated_units.remove_repeats(docs)
+    assert [(r["later"], r["removed"]) for r in cut.collect()] == [("x", []), ("x", [])]
+    ranks = _tokenizer_file(token_counts.RANKS_FILE)
+    assert [r["n_tokens"] > 0 for r in token_counts.edited_counts(docs, "edits", ranks).collect()] == [True, True]
