@@ -23,15 +23,28 @@ from spokeline.session import work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+#: Bytes of text handed to Python at once, so that a task's memory doesn't grow with the length of documents.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most ``BATCH_BYTES`` from now on in this session.
+
+    A stage's result is computed when it is written, so the setting outlives the call.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; the others carry the language found."""
+    bound_batches(spark)
     found = predict_language(docs, fit_language(docs))
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that rank below the quality cut."""
+    bound_batches(spark)
     model = fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return score_quality(docs, model).where(F.col("quality_score") >= CUT).select(*COLUMNS)
 
@@ -41,17 +54,20 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     Documents without an id, and different texts under one id, stay unless they resemble another one.
     """
+    bound_batches(spark)
     return distinct_documents(docs).select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left without words go."""
+    bound_batches(spark)
     cut = remove_repeats(docs).where(F.col("text").rlike("[^ \\t-\\r]"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences; each piece comes with its text."""
+    bound_batches(spark)
 
     @F.pandas_udf("string")
     def piece(texts: pd.Series, first: pd.Series, size: pd.Series) -> pd.Series:
