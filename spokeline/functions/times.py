@@ -35,6 +35,14 @@ def iso_local_time(c: Column) -> Column:
     return c.try_cast("timestamp_ntz")
 
 
+def start_of_hour(ts: Column) -> Column:
+    """The TIMESTAMP_NTZ at which the hour of ``ts`` begins.
+
+    Taken from its text, since ``date_trunc`` would read it in the session's time zone.
+    """
+    return F.concat(F.substring_index(ts.cast("string"), ":", 1), F.lit(":00:00")).try_cast("timestamp_ntz")
+
+
 def iso_micros_text(ts: Column) -> Column:
     """Zone-less ISO text with six fraction digits, e.g. ``2024-01-01T00:00:00.000000``."""
     return F.date_format(ts, ISO_MICROS_FORMAT)

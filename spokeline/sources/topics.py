@@ -111,6 +111,21 @@ def subscribe(spark: SparkSession, transport: Transport, topics, starting_offset
     return reader.parquet(transport.path).where(F.col("topic").isin(*topics))
 
 
+def topic_partitions(spark: SparkSession, transport: Transport, topic: str) -> list[int]:
+    """Partitions of a Kafka topic as its brokers list them, so that empty ones count too."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for name, value in transport.options.items():
+        if name.startswith("kafka."):
+            settings.put(name.removeprefix("kafka."), str(value))
+    admin = jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+    try:
+        described = admin.describeTopics(jvm.java.util.Collections.singletonList(topic)).allTopicNames().get()
+        return sorted(p.partition() for p in described.get(topic).partitions())
+    finally:
+        admin.close()
+
+
 def read_log(spark: SparkSession, transport: Transport, topics=None) -> DataFrame:
     """The retained messages of ``topics`` (all when None) as a batch frame."""
     if transport.kind == "kafka":

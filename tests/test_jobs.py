@@ -90,7 +90,7 @@ def test_upsert_and_hourly(spark, scratch, capsys):
     want = {1: "x2", 2: "y", 3: "z"}
     assert {r["id"]: r["name"] for r in merged.collect()} == want
     assert_same_rows(spark_rows(again), spark_rows(merged))
-    assert finished_versions(spark, table) == [1, 2, 3]
+    assert finished_versions(spark, f"{table}/index") == [1, 2]  # the last merge had nothing to write
 
     hour = run_hourly_etl(spark, docs, datetime(2024, 1, 1, 10), f"{scratch}/hourly")
     assert sorted(r["id"] for r in hour.collect()) == [1, 1, 2]
