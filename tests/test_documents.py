@@ -9,10 +9,10 @@ from spokeline.operators import documents
 from spokeline.schemas import SENSOR_DOCUMENT_SCHEMA
 from tests.compare import assert_same_rows, spark_rows
 
-MD = ("sensor_api", "1.0", "2024-01-01T00:00:00.000000")
-# Made-up readings.
-FIVE = [(1, ("Ines", "41"), ("70.5", "B")), (2, ("Tomas", "19"), ("64.0", "C")), (3, ("Yuki", "52"), ("91.25", "A")),
-        (4, ("Amara", "33"), ("73.25", "B")), (5, ("Luc", "27"), ("81.0", "B"))]
+MD = ("roof", "v2", "2022-07-09T05:06:07")
+# Made-up readings: levels that tie, a level and a score that are missing, and a word for a number.
+READINGS = [(30, ("p", "8"), ("2.5", "low")), (10, ("q", "9.9"), ("4", "high")), (20, (None, "old"), ("", "high")),
+            (20, ("r", None), ("0.25", "low")), (None, ("s", "0"), ("NaN", None)), (40, ("t", "7"), ("1e1", "dry"))]
 
 
 def _docs(spark, docs):
@@ -23,17 +23,17 @@ def _doc(path, records, md=MD, at="2024-01-01 00:05:00"):
     return (path, datetime.fromisoformat(at), md, records)
 
 
-def test_five_record_sensor_document(spark):
-    flat = documents.flatten_records(_docs(spark, [_doc("d1", FIVE)]))
+def test_flat_table_and_its_summaries(spark):
+    flat = documents.flatten_records(_docs(spark, [_doc("d1", READINGS)]))
     assert flat.columns == ["id", "name", "age", "score", "level", "source", "generated_at"]
-    assert flat.count() == 5
+    assert flat.count() == 6
     avg = documents.average_score(flat).first()
-    assert avg["avg_score_text"] == "76.00"
-    assert spark_rows(documents.level_distribution(flat)) == [("B", 3), ("A", 1), ("C", 1)]
+    assert avg["avg_score_text"] == "4.19"  # 16.75 over four scores
+    assert spark_rows(documents.level_distribution(flat)) == [("high", 2), ("low", 2), ("dry", 1)]
     shape = documents.table_shape(flat).first()
-    assert (shape["n_rows"], shape["n_columns"], list(shape["column_names"])) == (5, 7, flat.columns)
-    sample = documents.sample_records(_docs(spark, [_doc("d1", FIVE)])).first()
-    assert sample["id"] == 1 and sample["name"] == "Ines"
+    assert (shape["n_rows"], shape["n_columns"], list(shape["column_names"])) == (6, 7, flat.columns)
+    sample = documents.sample_records(_docs(spark, [_doc("d1", READINGS)])).first()
+    assert sample["id"] == 30 and sample["name"] == "p"
 
 
 def test_edge_cases(spark):
@@ -67,11 +67,11 @@ def test_edge_cases(spark):
 
 
 def test_stamp_documents(spark):
-    docs = _docs(spark, [_doc("d1", FIVE), _doc("d2", [], md=None)])
+    docs = _docs(spark, [_doc("d1", READINGS), _doc("d2", [], md=None)])
     at = datetime(2024, 5, 6, 7, 8, 9, 120000)
     got = spark_rows(documents.stamp_documents(docs, at))
     assert [r[4] for r in got] == ["2024-05-06T07:08:09.120000"] * 2
-    assert [(r[2], r[3], r[5]) for r in got] == [("sensor_api", "1.0", 5), (None, None, 0)]
+    assert [(r[2], r[3], r[5]) for r in got] == [(*MD[:2], 6), (None, None, 0)]
     now = {r["generated_at"] for r in documents.stamp_documents(docs).collect()}
     assert len(now) == 1
 
@@ -92,7 +92,7 @@ def test_current_reading_order(spark):
 
 
 def test_late_documents_zone(spark):
-    docs = _docs(spark, [_doc("d", FIVE, md=("s", "1", "2024-01-01T10:00:00.250000"), at="2024-01-01 16:30:00")])
+    docs = _docs(spark, [_doc("d", READINGS, md=("s", "1", "2024-01-01T10:00:00.250000"), at="2024-01-01 16:30:00")])
     utc = documents.late_documents(docs).first()
     assert utc["delay_seconds"] == pytest.approx(6.5 * 3600 - 0.25)
     assert documents.late_documents(docs, stamp_zone="America/Chicago").count() == 0

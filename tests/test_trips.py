@@ -15,118 +15,80 @@ def _raw(spark, rows):
                                  ", ".join(f"{c} string" for c in TRIP_COLUMNS))
 
 
-# A made-up trip.
-BASE = {
-    "trip_id": "7", "start_time": "2019-10-01 06:12:05", "end_time": "2019-10-01 06:23:00",
-    "bikeid": "481", "tripduration": "655.0", "from_station_id": "20",
-    "from_station_name": "Harbour Gate & 3rd", "to_station_id": "77",
-    "to_station_name": "Old Mill Sq", "usertype": "Subscriber", "gender": "Male", "birthyear": "1987",
-}
-
-
-def _with(**cells):
-    r = dict(BASE)
-    r.update(cells)
-    return r
+def _starts(*days, **cells):
+    """A row per start day, each with the same other cells."""
+    return [{"start_time": f"{day} 12:00:00", **cells} for day in days]
 
 
 def test_ingest_parsing_rules(spark):
-    # Cells made up for the test, several deliberately malformed.
-    rows = [
-        _with(tripduration="1,500.0"),
-        _with(tripduration="", birthyear=""),
-        _with(gender=""),
-        _with(bikeid=" 12 "),
-        _with(bikeid="abc"),
-        _with(bikeid=" "),
-        _with(birthyear="1987.0"),
-        _with(bikeid="abc", birthyear="1987.0"),
-        _with(start_time="junk"),
-        _with(from_station_name='Pier "9", Кирилиця'),
-        _with(bikeid="1_000"),
-        _with(trip_id=""),
-        _with(gender=None, usertype=None, birthyear=None),
-        _with(tripduration="n/a"),
-        _with(birthyear="+1987", trip_id="-5"),
-        _with(to_station_id="99999999999999999999"),
-    ]
+    # Cells made up for the test, several deliberately malformed; each trip id names its case.
+    accepted = {
+        "1": ("tripduration", "2,345.5", 2345.5), "2": ("tripduration", "", None), "3": ("bikeid", " 30 ", 30),
+        "4": ("birthyear", "+1950", 1950), "5": ("birthyear", None, None), "6": ("gender", "", ""), "7": ("usertype", None, ""),
+        "8": ("from_station_name", 'Pier "9", Кирилиця', 'Pier "9", Кирилиця'), "9": ("start_time", "junk", "junk"), "-10": ("to_station_id", "-4", -4),
+    }
+    refused = {
+        "20": ("bikeid", "abc"), "21": ("bikeid", " "), "22": ("bikeid", "1_000"), "23": ("birthyear", "1950.0"),
+        "24": ("tripduration", "n/a"), "25": ("to_station_id", "9" * 20),
+    }
+    rows = [{"trip_id": k, field: text} for k, (field, text, *_) in {**accepted, **refused}.items()]
+    rows += [{"trip_id": "26", "bikeid": "x", "birthyear": "y"}, {"trip_id": ""}]
     raw = _raw(spark, rows)
-    valid = {(r["trip_id"], r["bikeid"], r["tripduration"], r["gender"], r["birthyear"], r["usertype"])
-             for r in trips.parse_trips(raw).collect()}
-    assert (7, 481, 1500.0, "Male", 1987, "Subscriber") in valid
-    assert (7, 481, None, "Male", None, "Subscriber") in valid
-    assert (7, 481, 655.0, "", 1987, "Subscriber") in valid
-    assert (7, 12, 655.0, "Male", 1987, "Subscriber") in valid
-    assert (None, 481, 655.0, "Male", 1987, "Subscriber") in valid
-    assert (7, 481, 655.0, "", None, "") in valid
-    assert (-5, 481, 655.0, "Male", 1987, "Subscriber") in valid
-    rejected = spark_rows(trips.rejected_trips(raw))
-    assert_same_rows(rejected, [
-        ("7", "bikeid", "abc"), ("7", "bikeid", " "), ("7", "birthyear", "1987.0"),
-        ("7", "bikeid", "abc"), ("7", "bikeid", "1_000"), ("7", "tripduration", "n/a"),
-        ("7", "to_station_id", "99999999999999999999"),
-    ])
+    valid = {r["trip_id"]: r for r in trips.parse_trips(raw).collect()}
+    assert valid.keys() == {int(k) for k in accepted} | {None}
+    for k, (field, _, value) in accepted.items():
+        assert valid[int(k)][field] == value
+    # Of several bad cells, the first in file order is named.
+    assert_same_rows(spark_rows(trips.rejected_trips(raw)), [(k, *cell) for k, cell in refused.items()] + [("26", "bikeid", "x")])
     counts = trips.ingest_counts(raw).first()
-    assert (counts["total_sent"], counts["errors"]) == (9, 7)
-    assert counts["total_sent"] + counts["errors"] == raw.count()
-    reasons = dict(spark_rows(trips.reject_reasons(raw)))
-    assert reasons == {"bikeid": 4, "birthyear": 1, "tripduration": 1, "to_station_id": 1}
-    names = [r["from_station_name"] for r in trips.parse_trips(raw).collect()]
-    assert 'Pier "9", Кирилиця' in names
+    assert (counts["total_sent"], counts["errors"]) == (len(accepted) + 1, len(refused) + 1)
+    assert dict(spark_rows(trips.reject_reasons(raw))) == {"bikeid": 4, "birthyear": 1, "tripduration": 1, "to_station_id": 1}
 
 
 def test_missing_column_fails(spark):
-    raw = _raw(spark, [BASE]).drop("gender")
+    raw = _raw(spark, [{"trip_id": "1"}]).drop("gender")
     with pytest.raises(ValueError, match="gender"):
         trips.parse_trips(raw)
 
 
 def test_prepare_keeps_every_row(spark):
-    rows = [_with(start_time="junk"), _with(bikeid="abc", gender=""), _with(start_time="2020-01-05 10:00:00"),
-            _with(start_time="10/14/2019 08:15"), _with(start_time="2019-02-30 10:00:00")]
-    got = trips.prepare_trips(_raw(spark, rows)).collect()
-    assert len(got) == 5
-    assert [r["start_date"] for r in got] == [None, date(2019, 10, 1), date(2020, 1, 5), None, None]
-    assert [r["month"] for r in got] == [None, 10, 1, None, None]
-    assert got[1]["bikeid"] is None and got[1]["gender"] is None
+    times = ["junk", "2021-04-30 23:59:59", "4/30/2021 08:15", "2021-02-29 10:00:00", None]
+    got = trips.prepare_trips(_raw(spark, [{"start_time": t, "bikeid": "abc", "gender": ""} for t in times])).collect()
+    assert [r["start_date"] for r in got] == [None, date(2021, 4, 30), None, None, None]
+    assert [r["month"] for r in got] == [None, 4, None, None, None]
+    assert {(r["bikeid"], r["gender"]) for r in got} == {(None, None)}
 
 
 def test_report_decisions(spark):
-    day = [_with(tripduration="500.0"), _with(tripduration="1,500.0"), _with(tripduration="")]
-    prepared = trips.prepare_trips(_raw(spark, day))
-    assert spark_rows(reports.avg_duration_per_day(prepared)) == [(date(2019, 10, 1), 1000.0)]
-    assert spark_rows(reports.avg_duration_per_day(prepared, below=1000.0)) == [(date(2019, 10, 1), 500.0)]
-    assert spark_rows(reports.trips_per_day(prepared)) == [(date(2019, 10, 1), 3)]
+    day = date(2021, 4, 30)
+    prepare = lambda rows: trips.prepare_trips(_raw(spark, rows))
+    prepared = prepare([r for d in ("400", "2,000", "") for r in _starts(day, tripduration=d)])
+    assert spark_rows(reports.avg_duration_per_day(prepared)) == [(day, 1200.0)]
+    assert spark_rows(reports.avg_duration_per_day(prepared, below=1000.0)) == [(day, 400.0)]
+    assert spark_rows(reports.trips_per_day(prepared)) == [(day, 3)]
 
-    stations = [_with(from_station_name=n) for n in "DCBA"]
-    top = spark_rows(reports.top3_stations_per_day(trips.prepare_trips(_raw(spark, stations))))
-    assert sorted(top, key=lambda r: r[3]) == [
-        (date(2019, 10, 1), "A", 1, 1), (date(2019, 10, 1), "B", 1, 2), (date(2019, 10, 1), "C", 1, 3)]
+    top = spark_rows(reports.top3_stations_per_day(prepare([r for n in "DCBA" for r in _starts(day, from_station_name=n)])))
+    assert sorted(top, key=lambda r: r[3]) == [(day, "A", 1, 1), (day, "B", 1, 2), (day, "C", 1, 3)]
 
-    years = [_with(start_time="2019-01-03 10:00:00"), _with(start_time="2020-01-04 10:00:00")]
-    prepared = trips.prepare_trips(_raw(spark, years))
-    assert spark_rows(reports.popular_station_per_month(prepared)) == [(1, BASE["from_station_name"], 2, 1)]
-    per_period = sorted(spark_rows(reports.top_stations_per_year_month(prepared)))
-    assert [r[0] for r in per_period] == ["2019-01", "2020-01"]
+    prepared = prepare(_starts("2021-04-02", "2022-04-03", from_station_name="A"))
+    assert spark_rows(reports.popular_station_per_month(prepared)) == [(4, "A", 2, 1)]
+    assert sorted(r[0] for r in spark_rows(reports.top_stations_per_year_month(prepared))) == ["2021-04", "2022-04"]
 
-    genders = [_with(gender=None, tripduration="10"), _with(gender="", tripduration="20"), _with(gender="Male")]
-    got = dict(spark_rows(reports.avg_duration_by_gender(trips.prepare_trips(_raw(spark, genders)))))
-    assert got == {None: 15.0, "Male": 655.0}
+    prepared = prepare([{"gender": g, "tripduration": d} for g, d in ((None, "10"), ("", "20"), ("f", "7"))])
+    assert dict(spark_rows(reports.avg_duration_by_gender(prepared))) == {None: 15.0, "f": 7.0}
 
 
 def test_ties_nulls_and_midnight(spark):
-    rows = [_with(from_station_name=None), _with(from_station_name="Z"), _with(from_station_name=""),
-            _with(start_time="2019-10-01 23:59:00", end_time="2019-10-02 00:20:00", from_station_name="X "),
-            _with(from_station_name="X")]
-    prepared = trips.prepare_trips(_raw(spark, rows))
-    top = sorted(spark_rows(reports.top3_stations_per_day(prepared)), key=lambda r: r[3])
+    late = {"start_time": "2021-04-30 23:59:00", "end_time": "2021-05-01 00:20:00", "from_station_name": "X "}
+    rows = [r for n in (None, "Z", "", "X") for r in _starts("2021-04-30", from_station_name=n)] + [late]
+    top = sorted(spark_rows(reports.top3_stations_per_day(trips.prepare_trips(_raw(spark, rows)))), key=lambda r: r[3])
     assert [(r[1], r[2], r[3]) for r in top] == [(None, 2, 1), ("X", 1, 2), ("X ", 1, 3)]
 
 
 def test_report_cube_matches_direct_reports(spark):
-    rows = [_with(from_station_name=s, gender=g, start_time=t, tripduration=d)
-            for s in ("A", "B", "") for g in ("Male", "", None)
-            for t in ("2019-10-01 08:00:00", "2019-11-02 09:00:00", "junk") for d in ("100.0", "1,200.0", "")]
+    rows = [{"from_station_name": s, "gender": g, "start_time": t, "tripduration": d}
+            for s in ("A", "B", "") for g in ("m", "", None)
+            for t in ("2021-04-30 08:00:00", "2021-05-02 09:00:00", "junk") for d in ("100", "1,200.5", "")]
     raw = _raw(spark, rows)
     from spokeline.plans.report_job import build_reports
 
