@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeline.operators import documents, readings
-from spokeline.plans.tables import read_current, upsert_latest, write_version
+from spokeline.plans.tables import hash_part, part_names, read_parts, replace_parts, upsert_latest
 from spokeline.schemas import FLAT_RECORD_COLUMNS
 from spokeline.session import cut_lineage, work_dir
 from spokeline.sources.tables import read_table
@@ -100,17 +100,18 @@ def merge_level_history(spark: SparkSession, table_path: str, docs: DataFrame) -
     """Merge documents into a history of every entity's levels; returns ``id, level, valid_from, valid_to, readings``.
 
     The readings are kept beside the periods, so a late one can split, join or move
-    periods, and a repeated one changes nothing. Only periods of entities in ``docs``
-    are worked out again. If a run breaks off between the two tables, merging the
-    same documents again completes it.
+    periods, and a repeated one changes nothing. Both tables are kept in buckets of
+    entities; only those that ``docs`` touch are written. If a run breaks off between the
+    two tables, merging the same documents again completes it.
     """
     new = cut_lineage(spark, readings.level_readings(docs))
-    known = read_current(spark, f"{table_path}/readings")
-    rows = new if known is None else readings.latest_readings(known.unionByName(new))
-    rows = write_version(spark, f"{table_path}/readings", rows)
-    touched = new.select("id").distinct()
-    periods = readings.level_periods(rows.join(touched, "id", "left_semi"))
-    before = read_current(spark, f"{table_path}/periods")
-    if before is not None:
-        periods = before.join(touched, "id", "left_anti").unionByName(periods)
-    return write_version(spark, f"{table_path}/periods", periods)
+    bucket = hash_part("id")
+    touched = part_names(new.select(bucket))
+    if touched:
+        known = read_parts(spark, f"{table_path}/readings", touched)
+        rows = new if known is None else readings.latest_readings(known.unionByName(new))
+        replace_parts(spark, f"{table_path}/readings", rows.withColumn("part", bucket), touched)
+        periods = readings.level_periods(read_parts(spark, f"{table_path}/readings", touched))
+        replace_parts(spark, f"{table_path}/periods", periods.withColumn("part", bucket), touched)
+    current = read_parts(spark, f"{table_path}/periods")
+    return readings.level_periods(new) if current is None else current
