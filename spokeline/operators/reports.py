@@ -83,14 +83,14 @@ def top_stations_per_year_month(prepared: DataFrame) -> DataFrame:
 
 # --- one-pass report cube -------------------------------------------------------
 
-def report_cube(prepared: DataFrame) -> DataFrame:
-    """Counts and duration sums per (start_date, from_station_name, gender).
+def report_cube(prepared: DataFrame, *by: str) -> DataFrame:
+    """Counts and duration sums per (start_date, from_station_name, gender), kept apart ``by`` further columns.
 
     All five standard reports roll up from this cube, so a report job reads
     and shuffles the trips once; the cube has at most days x stations x genders
     rows whatever the trip volume.
     """
-    return prepared.groupBy("start_date", "from_station_name", "gender").agg(
+    return prepared.groupBy(*by, "start_date", "from_station_name", "gender").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("tripduration").alias("duration_sum"),
         F.count("tripduration").alias("duration_n"),

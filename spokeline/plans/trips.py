@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.operators import fleet, forecast, reports, trips
+from spokeline.operators import drift, fleet, forecast, reports, trips
 from spokeline.session import cut_lineage, work_dir
 from spokeline.sources.tables import read_table
 
@@ -103,6 +103,11 @@ def route_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.route_trip_times(_prepared(spark, data_dir))
 
 
+def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's share of the fleet in the long run."""
+    return drift.station_drift(_prepared(spark, data_dir))
+
+
 def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes to carry between stations each night."""
     return fleet.rebalancing_plan(_prepared(spark, data_dir))

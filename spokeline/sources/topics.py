@@ -91,24 +91,26 @@ def publish_stream(messages: DataFrame, transport: Transport, checkpoint: str, o
             .option("checkpointLocation", checkpoint))
 
 
-def subscribe(spark: SparkSession, transport: Transport, topics, starting_offsets: str = "earliest",
+def subscribe(spark: SparkSession, transport: Transport, topics=None, starting_offsets: str = "earliest",
               max_per_trigger: int = None) -> DataFrame:
-    """Stream of the messages of ``topics``, from the earliest retained message by default.
+    """Stream of the messages of ``topics`` (all when None), from the earliest retained message by default.
 
     ``starting_offsets`` may be a Kafka JSON offset map; the file transport always
     starts from the first file and then resumes from its checkpoint.
     """
-    topics = [topics] if isinstance(topics, str) else list(topics)
+    topics = [topics] if isinstance(topics, str) else topics
     if transport.kind == "kafka":
+        wanted = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
         reader = (spark.readStream.format("kafka").options(**transport.options)
-                  .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
+                  .options(**wanted).option("startingOffsets", starting_offsets))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return _normalise_kafka(reader.load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(transport.path).where(F.col("topic").isin(*topics))
+    messages = reader.parquet(transport.path)
+    return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
 
 def topic_partitions(spark: SparkSession, transport: Transport, topic: str) -> list[int]:
