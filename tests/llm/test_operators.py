@@ -66,6 +66,28 @@ def test_similar_documents_match_all_pairs(docs):
     assert similar_documents.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_dense_groups_in_small_blocks_match_all_pairs(spark, monkeypatch):
+    # Made-up texts that drift word by word, so that few link to any one pivot, and a text that many resemble too little.
+    monkeypatch.setattr(similar_documents, "BLOCK_ROWS", 12)
+    rows = []
+    for group in range(2):
+        words = _words(500 + group, 160)
+        for k in range(45):
+            words = [*words[: 3 * k], f"new{k}", *words[3 * k + 1 :]]
+            rows.append((100 * group + k, " ".join(words)))
+    words = _words(510, 160)
+    rows += [(300 + k, " ".join([*words[:100], *_words(600 + k, 40 if k % 3 else 12)])) for k in range(40)]
+    sets = {k: _shingles(text) for k, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = {k: k for k in sets}
+    for _ in sets:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    got = similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == group
+    assert 4 < len(set(group.values())) < len(rows) - 60
+
+
 def test_similar_documents_link_beside_rows_without_id(spark):
     # Made-up near copies: in each group one of three has no id, and may be the one the others are compared with.
     rows = []
