@@ -34,6 +34,8 @@ CELLS = 256
 #: How many of the most frequent shingles are put last. Any choice gives the same links.
 FREQUENT = 200_000
 BLOCK_ROWS = 2_000
+#: Whole sets that are compared with each other in one call.
+BLOCK_SETS = 500
 
 #: Up to so many rows of two numbers, those asked for are sent to the texts; beyond, the texts are shuffled.
 BROADCAST_ROWS = 2_000_000
@@ -180,13 +182,42 @@ def _block_pairs(left: DataFrame, right: DataFrame, nodes: DataFrame, around_piv
     return blocks.applyInPandas(compare, "a long, b long, near boolean").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _placed(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the place (bundle, r, c) where they are compared.
+
+    ``groups`` (node, component) holds nodes that hang together by candidate pairs. Pairs of a group
+    share a place, and small groups share one too; large groups are cut into a grid of blocks.
+    """
+    bundles = groups.count() // BLOCK_SETS + 1
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    side = lambda k: F.pmod(F.xxhash64(k), F.col("blocks")).cast("int")
+    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(F.col("component"))
+    known = pairs.join(groups.withColumnRenamed("node", "a"), "a").join(sizes, "component")
+    return known.select(bundle.alias("bundle"), F.least(side("a"), side("b")).alias("r"), F.greatest(side("a"), side("b")).alias("c"), "a", "b")
+
+
+def _sent(placed: DataFrame) -> DataFrame:
+    """(bundle, r, c, node): a set travels once to each place, however many pairs need it there."""
+    return placed.select("bundle", "r", "c", F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs (a, b) that link by their whole sets."""
-    side = lambda k: sets.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    sizes = F.size("set_a") + F.size("set_b")
-    return both.where(100 * common >= SIMILARITY * (sizes - common)).select("a", "b")
+    placed = _placed(pairs, groups).checkpoint()
+    sent = sets.join(broadcast_if_small(_sent(placed), BROADCAST_ROWS // 2), "node")
+    sent = sent.toDF(*sent.columns)  # columns of its own, since both sides stem from one frame
+
+    def compare(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        known = {k: np.asarray(x, np.int64).view(np.uint64) for k, x in zip(sets["node"], sets["shingles"], strict=True)}
+        return pairs.loc[[_linked(known[a], known[b]) for a, b in zip(pairs["a"], pairs["b"], strict=True)], ["a", "b"]]
+
+    return placed.groupBy("bundle", "r", "c").cogroup(sent.groupBy("bundle", "r", "c")).applyInPandas(compare, "a long, b long")
+
+
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets link."""
+    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * common >= SIMILARITY * (len(a) + len(b) - common)
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -226,11 +257,12 @@ def _grouped(docs: DataFrame) -> DataFrame:
     pairs = ordered.union(apart.where("not near").select("a", "b")).distinct().checkpoint()
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sets = _whole_sets(docs, nodes.select("node", "row").join(asked, "node", "left_semi")).checkpoint()
-    links = _verified(pairs, sets).checkpoint()
+    groups = connected_components(pairs)
+    links = _verified(pairs, sets, groups).checkpoint()
     # Members that might have linked to their pivot but didn't are joined again with its other members.
     linked = links.select(F.col("a").alias("pivot"), F.col("b").alias("node")).union(links.select("b", "a"))
     again = _block_pairs(members.join(linked, ["pivot", "node"], "left_anti"), members, nodes, around_pivots=False).select("a", "b")
-    links = links.union(_verified(again.join(pairs, ["a", "b"], "left_anti"), sets)).checkpoint()
+    links = links.union(_verified(again.join(pairs, ["a", "b"], "left_anti"), sets, groups)).checkpoint()
     components = connected_components(links)
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
