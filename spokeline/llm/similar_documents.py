@@ -115,8 +115,8 @@ def _may_link(n_a: str, profile_a: str, n_b: str, profile_b: str) -> Column:
 
 def _regions(nodes: DataFrame, summary: DataFrame) -> DataFrame:
     """(pivot, node, near): members of each region but its pivot; near: may link to the pivot."""
-    # Shuffled once, for both the pivots and the join with them.
-    entries = summary.select("node", F.explode("first").alias("shingle")).repartition("shingle")
+    # Shuffled once, for both the pivots and the join with them: Spark reuses the shuffle only if both need the same rows.
+    entries = summary.select("node", F.explode("first").alias("shingle")).where("node is not null and shingle is not null").repartition("shingle")
     pivots = entries.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     members = entries.join(pivots.select("shingle", "pivot"), "shingle").where("node != pivot").select("pivot", "node").distinct()
     pivot = nodes.select(F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("profile").alias("pivot_profile"))

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from spokeline.llm import similar_documents as similar
 
@@ -20,3 +21,15 @@ def test_a_set_travels_once_for_all_its_pairs(spark, monkeypatch):
         monkeypatch.setattr(similar, "BLOCK_SETS", block)
         got = [tuple(r) for r in similar._verified(frame, shingles, groups).collect()]
         assert len(got) == len(links) and set(got) == links
+
+
+def test_first_shingles_are_shuffled_once(spark, capsys):
+    rows = [(k, 10, [k % 7, k % 11 + 100, k + 1000], bytes(similar.CELLS)) for k in range(200)]
+    summary = spark.createDataFrame(rows, "node long, n long, first array<long>, profile binary").checkpoint()
+    regions = similar._regions(summary.select("node", "n", "profile"), summary)
+    assert regions.agg(F.count("*")).first()[0] > 0
+    regions.collect()
+    regions.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning(shingle" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
