@@ -19,21 +19,10 @@ from spokeline.llm.packing import pack_documents
 from spokeline.llm.pairwise_quality import CUT, fit_quality, score_quality
 from spokeline.llm.repeated_units import remove_repeats
 from spokeline.llm.similar_documents import distinct_documents
-from spokeline.session import work_dir
+from spokeline.session import bound_batches, work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-#: Bytes of text handed to Python at once, so that a task's memory doesn't grow with the length of documents.
-BATCH_BYTES = 4 << 20
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of at most ``BATCH_BYTES`` from now on in this session.
-
-    A stage's result is computed when it is written, so the setting outlives the call.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language; the others carry the language found."""
