@@ -4,6 +4,7 @@ import json
 import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from spokeline.plans.document_etl import merge_current_records, run_hourly_etl
@@ -11,7 +12,7 @@ from spokeline.plans.publish_jobs import published_trips, run_trip_ingest
 from spokeline.plans.report_job import land_trips, read_landed_trips, run_trip_reports
 from spokeline.plans.tables import finished_versions
 from spokeline.schemas import SENSOR_DOCUMENT_SCHEMA
-from spokeline.sources.topics import file_transport
+from spokeline.sources.topics import file_transport, publish
 from spokeline.streaming.documents import incremental_document_etl
 from spokeline.streaming.ingest import ingest_csv_stream
 from tests.compare import assert_same_rows, spark_rows
@@ -32,6 +33,12 @@ def _csv(folder, name, rows, header=HEADER):
         f.write(header + "\n" + "\n".join(rows) + "\n")
 
 
+def _row_groups(file):
+    """Rows of each row group of a Parquet file."""
+    meta = pq.ParquetFile(file).metadata
+    return [meta.row_group(k).num_rows for k in range(meta.num_row_groups)]
+
+
 def test_report_job(spark, scratch):
     _csv(f"{scratch}/in", "trips.csv", ROWS)
     for _ in range(2):
@@ -55,8 +62,17 @@ def test_ingest_job(spark, scratch):
                for line in open(f"{scratch}/rejects/{p}")]
     assert sorted((r["raw_trip_id"], r["error"]) for r in rejects) == [
         ("3", "malformed bikeid: abc"), ("4", "malformed birthyear: 1987.0")]
-    files = [p for _, _, fs in os.walk(f"{scratch}/topics") for p in fs if p.endswith(".parquet")]
-    assert len(files) >= 4
+    files = [f"{d}/{p}" for d, _, fs in os.walk(f"{scratch}/topics") for p in fs if p.endswith(".parquet")]
+    groups = [g for p in files for g in _row_groups(p)]
+    assert len(groups) >= 4 and max(groups) <= 1
+
+
+def test_flushes_need_no_file_each(spark, scratch):
+    t = file_transport(f"{scratch}/topics")
+    messages = spark.range(0, 1200, 1, 1).selectExpr("'Topic1' AS topic", "string(id) AS key", "binary(string(id)) AS value")
+    publish(messages, t, rows_per_flush=500)
+    (file,) = [f"{d}/{p}" for d, _, fs in os.walk(f"{scratch}/topics") for p in fs if p.endswith(".parquet")]
+    assert _row_groups(file) == [500, 500, 200]
 
 
 def test_landing_reruns_replace(spark, scratch):
