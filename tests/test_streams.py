@@ -1,6 +1,7 @@
 """Streaming jobs on the file transport, driven to completion with availableNow triggers."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,15 @@ def test_bounded_replay(spark, scratch):
     assert got.select("trip_id").distinct().count() == 1200
 
 
+def test_bounded_replay_runs_side_by_side(spark, scratch):
+    """Several streams share the micro-batches; a second run over the same folder repeats nothing."""
+    for _ in range(2):
+        got = replay_in_batches(spark, _trips(spark, range(40)), f"{scratch}/replay", 500)
+        assert got.count() == 40 and got.select("trip_id").distinct().count() == 40
+    assert len(os.listdir(f"{scratch}/replay/state")) > 1
+    assert replay_in_batches(spark, _trips(spark, range(40)).limit(0), f"{scratch}/none", 500).count() == 0
+
+
 def test_paced_publish(spark, scratch):
     t = file_transport(f"{scratch}/topics")
     table = spark.createDataFrame([(str(i), "") for i in range(30)], "trip_id string, gender string")
