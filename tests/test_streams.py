@@ -1,8 +1,11 @@
 """Streaming jobs on the file transport, driven to completion with availableNow triggers."""
 
+import glob
 import json
 import os
+import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from spokeline.operators.messages import keyed_messages
@@ -133,3 +136,23 @@ def test_resume_without_commits(spark, scratch):
     none = spark.createDataFrame([], "group_id string, topic string, partition int, position bigint")
     got = resume_groups(spark, file_transport(f"{scratch}/topics"), none, f"{scratch}/groups")
     assert got.count() == 0 and got.columns == ["group_id", "topic", "partition", "offset", "trip_id"]
+
+
+def test_publishing_does_not_gather_a_task_s_messages(spark, scratch):
+    """A topic's file is open while messages still come in, so a task never holds all of them."""
+    target = f"{scratch}/topics"
+
+    def produce(_):
+        for topic in ("Topic1", "Topic2", "Topic1"):
+            yield pd.DataFrame({"topic": [topic], "value": ["x" * 2_000_000]})
+        end = time.monotonic() + 10
+        while not glob.glob(f"{target}/**/topic=Topic1/*", recursive=True, include_hidden=True) and time.monotonic() < end:
+            time.sleep(0.05)
+        written = bool(glob.glob(f"{target}/**/topic=Topic1/*", recursive=True, include_hidden=True))
+        yield pd.DataFrame({"topic": ["Topic2"], "value": [f"file open: {written}"]})
+
+    made = spark.range(1).coalesce(1).mapInPandas(produce, "topic string, value string")
+    publish(made.select("topic", F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value")), file_transport(target))
+    log = spark.read.parquet(target)
+    assert {r["topic"]: r["count"] for r in log.groupBy("topic").count().collect()} == {"Topic1": 2, "Topic2": 2}
+    assert [bytes(r["value"]) for r in log.where(F.length("value") < 100).collect()] == [b"file open: True"]
