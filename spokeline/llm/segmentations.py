@@ -18,13 +18,14 @@ import bisect
 import heapq
 import itertools
 import os
-import re
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +35,32 @@ MAX_CACHED_WORDS = 300_000
 MAX_ARRAY_WORD = 32
 WORDS_AT_ONCE = 20_000
 
+#: Words whose few best segmentations are kept.
+MAX_CACHED_WAYS = 20_000
+
 _SPACE = "▁"
-# A line break is a word of its own.
-_WORDS = re.compile(f"{_SPACE}?[^{_SPACE}\n]+|[{_SPACE}\n]")
 
 Segmentation = tuple[float, tuple[int, ...]]
 
 
+def split_words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of all texts, the place of every word among them, and where each text's words end.
+
+    A word starts with its blank. A line break is a word of its own.
+    """
+    marked = [f" {text}".replace(_SPACE, " ").encode("utf-8", "replace") if text else b"" for text in texts]
+    data = b"".join(marked)
+    letters = np.frombuffer(data, np.uint8)
+    breaks = letters == ord("\n")
+    begins = breaks | (letters == ord(" "))
+    begins[1:] |= breaks[:-1]
+    starts = np.flatnonzero(begins)
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+    distinct = pc.replace_substring(words.dictionary, " ", _SPACE).to_numpy(zero_copy_only=False)
+    return distinct.tolist(), words.indices.to_numpy(), np.searchsorted(starts, np.cumsum(list(map(len, marked))))
+
+
 class Pieces:
     """The pieces of a model with their scores, and the best segmentations of words seen lately."""
 
@@ -70,14 +90,23 @@ class Pieces:
         self._depth = np.array([0, *map(len, number)])
         self._piece = np.array([-1, *(x[0] if x else -1 for x in self._begun.values())])
         self._score = np.array([0.0, *(x[1] if x else 0.0 for x in self._begun.values())])
+        # Nodes of single characters, found by character, and whether any longer beginning follows a node.
+        self._single = np.zeros(sys.maxunicode + 1, np.int32)
+        self._single[[ord(name) for name in number if len(name) == 1]] = [k for name, k in number.items() if len(name) == 1]
+        self._goes_on = np.zeros(len(number) + 1, bool)
+        self._goes_on[steps >> 21] = True
+        self._goes_on[0] = False
+        self._cached_ways = lru_cache(MAX_CACHED_WAYS)(self.ways)
 
     def _forget(self) -> None:
         # Number of each word seen; by number: best score, loss by the second choice, and where its ids end.
         self._seen: dict[str, int] = {}
+        self._words: list[str] = []
         self._best, self._loss, self._end, self._ids = np.empty(0), np.empty(0), np.zeros(1, np.int64), np.empty(0, np.int32)
 
     def _keep(self, words: list[str], best: np.ndarray, loss: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
         self._seen.update(zip(words, itertools.count(len(self._seen))))
+        self._words += words
         self._best, self._loss = np.append(self._best, best), np.append(self._loss, loss)
         self._end = np.append(self._end, self._end[-1] + np.cumsum(sizes))
         self._ids = np.append(self._ids, ids.astype(np.int32))
@@ -150,9 +179,14 @@ class Pieces:
             rows, nodes = np.arange(longer[i]), np.zeros(longer[i], np.int64)
             for j in range(i, len(letters)):
                 n_rows = np.searchsorted(rows, longer[j])
-                rows, wanted = rows[:n_rows], nodes[:n_rows] << 21 | letters[j, rows[:n_rows]]
-                at = np.searchsorted(self._steps[:-1], wanted)
-                nodes = np.where(self._steps[at] == wanted, self._nodes[at], 0)
+                rows = rows[:n_rows]
+                if j == i:
+                    nodes = self._single[letters[j, rows]]
+                else:
+                    wanted = nodes[:n_rows].astype(np.int64) << 21 | letters[j, rows]
+                    at = np.searchsorted(self._steps[:-1], wanted)
+                    found = self._steps[at] == wanted
+                    rows, nodes = rows[found], self._nodes[at[found]]
                 ends = self._piece[nodes] >= 0
                 if j == i:
                     into, node = rows, np.where(ends, nodes, 0)
@@ -166,7 +200,8 @@ class Pieces:
                 first[j + 1, into] = np.where(better, best, old)
                 second[j + 1, into] = np.where(better, np.maximum(old, next_best), np.maximum(best, old_next))
                 last[j + 1, into[better]] = node[better]
-                rows, nodes = rows[nodes > 0], nodes[nodes > 0]
+                goes_on = self._goes_on[nodes]
+                rows, nodes = rows[goes_on], nodes[goes_on]
                 if not rows.size:
                     break
         every, at, back = np.arange(len(words)), lengths, []
@@ -187,27 +222,26 @@ class Pieces:
 
     def texts(self, texts: list[str | None], count: int) -> list[list[tuple[float, np.ndarray]]]:
         """Up to ``count`` segmentations (score, ids) of each whole text, the best first."""
-        split = [_WORDS.findall(_SPACE + text.replace(" ", _SPACE)) if text else [] for text in texts]
-        names = list(itertools.chain.from_iterable(split))
-        self.learn(names)
-        words = np.fromiter(map(self._seen.__getitem__, names), np.int64, len(names))
+        distinct, places, upto = split_words(texts)
+        self.learn(distinct)
+        words = np.fromiter(map(self._seen.__getitem__, distinct), np.int64, len(distinct))[places]
         sizes = self._end[words + 1] - self._end[words]
         ends = np.append(0, np.cumsum(sizes))
         ids = self._ids[np.repeat(self._end[words] - ends[:-1], sizes) + np.arange(ends[-1])]
         found, at = [], 0
-        for names in split:
-            part = slice(at, at := at + len(names))
-            found.append(self._merge(names, words[part], ends[part.start : at + 1] - ends[part.start], ids[ends[part.start] : ends[at]], count))
+        for end in upto.tolist():
+            part = slice(at, at := end)
+            found.append(self._merge(words[part], ends[part.start : at + 1] - ends[part.start], ids[ends[part.start] : ends[at]], count))
         return found
 
-    def _merge(self, names: list[str], words: np.ndarray, ends: np.ndarray, ids: np.ndarray, count: int) -> list[tuple[float, np.ndarray]]:
-        """The best segmentations of a text, given its words and the ids of its best one."""
+    def _merge(self, words: np.ndarray, ends: np.ndarray, ids: np.ndarray, count: int) -> list[tuple[float, np.ndarray]]:
+        """The best segmentations of a text, given the numbers of its words and the ids of its best one."""
         # Only the words that lose least by their second choice can differ in the best few texts.
         losses = self._loss[words]
         loose = np.argpartition(losses, count - 2)[: count - 1] if len(words) >= count > 1 else np.arange(len(words) if count > 1 else 0)
         merged: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
         for k in sorted(loose[losses[loose] < 1e200].tolist()):
-            options = self.ways(names[k], count)
+            options = self._cached_ways(self._words[words[k]], count)
             merged = heapq.nsmallest(
                 count,
                 [(loss + options[0][0] - score, {**taken, k: way}) for loss, taken in merged for score, way in options],

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -240,6 +241,22 @@ def test_segmentations_come_in_order_and_decode(docs):
     assert [p for _, p in pieces.ways(word, 3)] == [p for _, p in sorted(every[len(word)], reverse=True)[:3]]
 
 
+def test_words_of_texts_start_with_their_blank():
+    texts = ["two  words\n\nand\n more ", None, "", "\n", " ", "a\u2581b \u00e9t\u00e9\tx", "two words"]
+    distinct, places, ends = segmentations.split_words(texts)
+    got = [[distinct[k] for k in places[a:b]] for a, b in zip([0, *ends], ends, strict=False)]
+    assert got == [re.findall("\u2581?[^\u2581\n]+|[\u2581\n]", "\u2581" + x.replace(" ", "\u2581")) if x else [] for x in texts]
+    assert len(set(distinct)) == len(distinct)
+
+
+def test_ways_of_a_word_are_searched_once():
+    pieces, searched = segmentations.Pieces(_tokenizer_file(segmentations.MODEL_FILE)), []
+    search = pieces._lattice
+    pieces._lattice = lambda word: searched.append(word) or search(word)
+    pieces.texts(["several words of one text"] * 50, 3)
+    assert searched and len(searched) == len(set(searched))
+
+
 def test_text_segmentations_equal_a_search_of_every_way():
     pieces = segmentations.Pieces(_tokenizer_file(segmentations.MODEL_FILE))
 
