@@ -8,6 +8,7 @@ inequality. Three uses of it find every link without comparing all pairs:
    one with the smallest digest. Unrelated documents, which are all equally far apart, never meet.
 2. Windows. Each document also knows its distance to fixed sets, one per cell of the hash range.
    Two documents whose distances to these differ by more than a link allows are never compared.
+   Large sets have more cells, since full cells look alike whatever is in them.
 3. Recursion. Documents linked to their pivot are joined through it and need no comparison with each
    other. Only what is not linked to the pivot is joined again with the region, in blocks.
 
@@ -17,7 +18,7 @@ Texts that share a set are one node, however many there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,10 @@ from spokeline.session import broadcast_if_small, work_dir
 
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 80
+#: Cells of a set's profile: the fewest, the most, and how many shingles a cell may hold on average before cells are halved.
 CELLS = 256
+MAX_CELLS = 4_096
+CELL_SHINGLES = 16
 #: How many of the most frequent shingles are put last. Any choice gives the same links.
 FREQUENT = 200_000
 BLOCK_ROWS = 2_000
@@ -40,7 +44,7 @@ BLOCK_SETS = 500
 #: Up to so many rows of two numbers, those asked for are sent to the texts; beyond, the texts are shuffled.
 BROADCAST_ROWS = 2_000_000
 
-#: Nodes, set sizes and profiles of some documents.
+#: Nodes, set sizes and profiles (as bytes) of some documents.
 _Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _SUMMARY = "doc_id long, row long, node long, n_shingles long, first array<long>, profile binary"
@@ -61,6 +65,35 @@ def _can_link(n_a: Column | np.ndarray, n_b: Column | np.ndarray, apart: Column
     return (100 + SIMILARITY) * apart <= (100 - SIMILARITY) * (n_a + n_b)
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles lie in each cell of the hash range, up to 255."""
+    cells = min(CELLS << ((len(shingles) - 1) // (CELLS * CELL_SHINGLES)).bit_length(), MAX_CELLS) if len(shingles) else CELLS
+    counts = np.bincount(shingles >> np.uint64(65 - cells.bit_length()), minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _in_cells(profiles: Iterable[bytes], cells: int) -> np.ndarray:
+    """One row of ``cells`` counts per profile; neighbouring cells of finer profiles are added up."""
+
+    def add_up(profile: bytes) -> bytes:
+        return np.minimum(np.frombuffer(profile, np.uint8).reshape(cells, -1).sum(axis=1), 255).astype(np.uint8).tobytes()
+
+    rows = b"".join(x if len(x) == cells else add_up(x) for x in profiles)
+    return np.frombuffer(rows, np.uint8).reshape(-1, cells).astype(np.int16)
+
+
+def _profiles_allow(n_a: np.ndarray, profiles_a: np.ndarray, n_b: np.ndarray, profiles_b: np.ndarray) -> np.ndarray:
+    """Whether sizes and profiles allow a link, pair by pair."""
+    allowed = _can_link(n_a, n_b, np.abs(n_a - n_b))
+    # Two profiles are compared in the cells of the coarser one.
+    cells = np.array([min(len(a), len(b)) for a, b in zip(profiles_a, profiles_b, strict=True)], np.int64)
+    for k in np.unique(cells[allowed]).tolist():
+        at = np.flatnonzero(allowed & (cells == k))
+        apart = np.abs(_in_cells(profiles_a[at], k) - _in_cells(profiles_b[at], k)).sum(axis=1)
+        allowed[at] = _can_link(n_a[at], n_b[at], apart)
+    return allowed
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """The most frequent shingles, rarest first. Each task only reports those it has seen repeatedly."""
 
@@ -92,8 +125,7 @@ def summaries(docs: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(known, shingles), max(0, len(known) - 1))
                 place = np.where(known[at] == shingles, rank[at], -1) if len(known) else np.zeros(n)
                 first = shingles[np.argsort(place, kind="stable")[: n + n * SIMILARITY // -100 + 1]] if n else shingles
-                profile = np.minimum(np.bincount(shingles >> np.uint64(56), minlength=CELLS), 255).astype(np.uint8)
-                rows.append((doc_id, row, _digest(shingles), n, first.view(np.int64), profile.tobytes()))
+                rows.append((doc_id, row, _digest(shingles), n, first.view(np.int64), _profile(shingles)))
             yield pd.DataFrame(rows, columns=["doc_id", "row", "node", "n_shingles", "first", "profile"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), _row(), "text").mapInPandas(summarise, _SUMMARY)
@@ -104,11 +136,7 @@ def _may_link(n_a: str, profile_a: str, n_b: str, profile_b: str) -> Column:
 
     @F.pandas_udf("boolean")
     def check(n_a: pd.Series, profile_a: pd.Series, n_b: pd.Series, profile_b: pd.Series) -> pd.Series:
-        if not len(n_a):
-            return pd.Series([], dtype=bool)
-        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, CELLS).astype(np.int16) for x in (profile_a, profile_b))
-        apart = np.maximum(np.abs(a - b).sum(axis=1), np.abs(n_a - n_b).to_numpy())
-        return pd.Series(_can_link(n_a.to_numpy(), n_b.to_numpy(), apart))
+        return pd.Series(_profiles_allow(*(x.to_numpy() for x in (n_a, profile_a, n_b, profile_b))), dtype=bool)
 
     return check(n_a, profile_a, n_b, profile_b)
 
@@ -127,10 +155,15 @@ def _regions(nodes: DataFrame, summary: DataFrame) -> DataFrame:
 def _close_pairs(rows: _Rows, n_left: int, around_pivots: bool) -> Iterator[tuple[int, int, bool]]:
     """Pairs (a, b, near) of one block that may link; its first ``n_left`` rows are those to compare with all."""
     nodes, n, profiles = rows
+    coarse = _in_cells(profiles, CELLS)
 
     def close(k: int, among: np.ndarray) -> np.ndarray:
         among = among[_can_link(n[k], n[among], np.abs(n[among] - n[k]))]
-        return among[_can_link(n[k], n[among], np.abs(profiles[among] - profiles[k]).sum(axis=1))]
+        among = among[_can_link(n[k], n[among], np.abs(coarse[among] - coarse[k]).sum(axis=1))]
+        if len(profiles[k]) == CELLS:
+            return among
+        own = np.full(len(among), k)
+        return among[_profiles_allow(n[own], profiles[own], n[among], profiles[among])]
 
     every = np.arange(len(nodes))
     group = every.copy()
@@ -171,8 +204,7 @@ def _block_pairs(left: DataFrame, right: DataFrame, nodes: DataFrame, around_piv
         if len(a) and len(b):
             # Left members come first and are met again on the right; each is kept once per region.
             rows = pd.concat([a.assign(side=0), b.assign(side=1)]).drop_duplicates(["pivot", "node"]).sort_values(["pivot", "side", "node"])
-            nodes, n, side = (rows[k].to_numpy() for k in ("node", "n", "side"))
-            profiles = np.frombuffer(b"".join(rows["profile"]), np.uint8).reshape(-1, CELLS).astype(np.int16)
+            nodes, n, side, profiles = (rows[k].to_numpy() for k in ("node", "n", "side", "profile"))
             edges = np.flatnonzero(np.diff(rows["pivot"].to_numpy())) + 1
             for i, j in zip([0, *edges], [*edges, len(rows)], strict=True):
                 found += _close_pairs((nodes[i:j], n[i:j], profiles[i:j]), int((side[i:j] == 0).sum()), around_pivots)

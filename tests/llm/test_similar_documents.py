@@ -33,3 +33,27 @@ def test_first_shingles_are_shuffled_once(spark, capsys):
     final = capsys.readouterr().out.split("Initial Plan")[0]
     shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning(shingle" in line]
     assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
+
+
+def _random_set(rng, n):
+    return np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+
+
+def test_profiles_tell_large_unrelated_sets_apart():
+    rng = np.random.default_rng(1)
+    for size in (3_000, 8_000, 30_000):
+        sets = [_random_set(rng, size) for _ in range(4)]
+        rows = np.arange(4), np.array([size] * 4), np.array([similar._profile(x) for x in sets], object)
+        assert not list(similar._close_pairs(rows, 4, around_pivots=True))
+
+
+def test_profiles_allow_every_link():
+    rng = np.random.default_rng(2)
+    # Sizes on both sides of those where cells are halved, and one with full cells.
+    for size in (40, 2_040, 4_090, 8_190, 70_000, 1_200_000):
+        whole = _random_set(rng, size)
+        for more in (whole[:0], _random_set(rng, 20), _random_set(rng, size // 5)):
+            other = np.union1d(whole, more)
+            if similar._linked(whole, other):
+                args = np.array([len(whole)]), np.array([similar._profile(whole), b""], object)[:1]
+                assert similar._profiles_allow(*args, np.array([len(other)]), np.array([similar._profile(other), b""], object)[:1])[0]
