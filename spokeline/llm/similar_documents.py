@@ -9,16 +9,19 @@ inequality. Three uses of it find every link without comparing all pairs:
 2. Windows. Each document also knows its distance to fixed sets, one per cell of the hash range.
    Two documents whose distances to these differ by more than a link allows are never compared.
    Large sets have more cells, since full cells look alike whatever is in them.
-3. Recursion. Documents linked to their pivot are joined through it and need no comparison with each
-   other. Only what is not linked to the pivot is joined again with the region, in blocks.
+3. Groups. Documents linked to their pivot are joined through it and need no comparison with each
+   other. Windows leave groups of documents that hang together by possible links. Only what the
+   pivots leave apart in a group is compared with the rest of it, in blocks, until it is joined.
 
 Candidates are decided by the intersection of their whole sets. Sets are compared by 64-bit hashes.
+A comparison of many documents reports one link for two parts that it joins, so that the rows grow
+with the documents and not with their pairs.
 Texts that share a set are one node, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -152,8 +155,15 @@ def _regions(nodes: DataFrame, summary: DataFrame) -> DataFrame:
     return members.join(nodes, "node").join(pivot, "pivot").select("pivot", "node", near.alias("near"))
 
 
-def _close_pairs(rows: _Rows, n_left: int, around_pivots: bool) -> Iterator[tuple[int, int, bool]]:
-    """Pairs (a, b, near) of one block that may link; its first ``n_left`` rows are those to compare with all."""
+def _close_pairs(
+    rows: _Rows, n_left: int, around_pivots: bool, parts: np.ndarray | None = None, linked: Callable[[int, int], bool] | None = None
+) -> Iterator[tuple[int, int]]:
+    """Pairs (a, b) of one block that may link, or do by ``linked``: one for any two parts that they join.
+
+    The first ``n_left`` rows are compared with all rows of other parts. Without ``parts``, each row is one
+    at first. With ``around_pivots``, rows first gather around new pivots, each with all those that may
+    link to it. No block gives more pairs than it has rows.
+    """
     nodes, n, profiles = rows
     coarse = _in_cells(profiles, CELLS)
 
@@ -166,27 +176,25 @@ def _close_pairs(rows: _Rows, n_left: int, around_pivots: bool) -> Iterator[tupl
         return among[_profiles_allow(n[own], profiles[own], n[among], profiles[among])]
 
     every = np.arange(len(nodes))
-    group = every.copy()
+    part = every.copy() if parts is None else parts.copy()
     free = every if around_pivots else every[:0]
     while len(free):
         members = close(free[0], free)
-        group[members] = free[0]
-        yield from ((nodes[free[0]], nodes[x], True) for x in members if x != free[0])
-        free = free[group[free] != free[0]]
+        part[members] = part[free[0]]
+        yield from ((min(nodes[free[0]], nodes[x]), max(nodes[free[0]], nodes[x])) for x in members if x != free[0])
+        free = free[part[free] != part[free[0]]]
     for k in range(n_left):
-        others = every[group != group[k]]
-        yield from ((min(nodes[k], nodes[x]), max(nodes[k], nodes[x]), False) for x in close(k, others))
+        for x in close(k, every[part != part[k]]):
+            if part[x] != part[k] and (linked is None or linked(k, x)):
+                yield min(nodes[k], nodes[x]), max(nodes[k], nodes[x])
+                part[part == part[x]] = part[k]
 
 
-def _block_pairs(left: DataFrame, right: DataFrame, nodes: DataFrame, around_pivots: bool) -> DataFrame:
-    """Pairs (a, b) of a ``left`` and a ``right`` member of one region that may link, block by block.
+def _block_pairs(left: DataFrame, right: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may link and join each ``left`` member of a region to all ``right`` ones it may link to.
 
     ``left`` is a part of ``right``; their sizes and profiles come from ``nodes``. Regions larger than a block are cut into a grid of blocks; small
     ones share a task call, since most have a few members only.
-
-    With ``around_pivots``, members of a block first gather around new pivots, each with all those that
-    may link to it. Pairs within such a group come only as (pivot, member), marked ``near``; what then
-    proves not to link to its pivot is left to the next round. So a dense group gives a row per member.
     """
     bundles = right.count() // BLOCK_ROWS + 1
     counts = lambda rows, name: rows.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
@@ -207,11 +215,11 @@ def _block_pairs(left: DataFrame, right: DataFrame, nodes: DataFrame, around_piv
             nodes, n, side, profiles = (rows[k].to_numpy() for k in ("node", "n", "side", "profile"))
             edges = np.flatnonzero(np.diff(rows["pivot"].to_numpy())) + 1
             for i, j in zip([0, *edges], [*edges, len(rows)], strict=True):
-                found += _close_pairs((nodes[i:j], n[i:j], profiles[i:j]), int((side[i:j] == 0).sum()), around_pivots)
-        return pd.DataFrame(found, columns=["a", "b", "near"])
+                found += _close_pairs((nodes[i:j], n[i:j], profiles[i:j]), int((side[i:j] == 0).sum()), around_pivots=True)
+        return pd.DataFrame(found, columns=["a", "b"])
 
     blocks = left.groupBy("bundle", "r", "c").cogroup(right.groupBy("bundle", "r", "c"))
-    return blocks.applyInPandas(compare, "a long, b long, near boolean").distinct()
+    return blocks.applyInPandas(compare, "a long, b long").distinct()
 
 
 def _placed(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -246,6 +254,46 @@ def _verified(pairs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame
     return placed.groupBy("bundle", "r", "c").cogroup(sent.groupBy("bundle", "r", "c")).applyInPandas(compare, "a long, b long")
 
 
+def _missing_links(links: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Further links (a, b) that join what ``links`` leave apart within a group of candidates.
+
+    Members outside the largest part of their group are compared with all others, by whole sets. Large
+    groups are cut into a grid of blocks, small ones share a place.
+    """
+    parts = connected_components(links).withColumnRenamed("component", "part")
+    known = groups.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    sizes = known.groupBy("component", "part").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("size", "part")).alias("largest"), F.sum("size").alias("members"))
+    blocks = lambda n: F.ceil(n / BLOCK_SETS).cast("int")
+    grid = largest.where("largest.size < members").select(
+        "component",
+        F.col("largest.part").alias("main"),
+        blocks(F.col("members") - F.col("largest.size")).alias("rows"),
+        blocks(F.col("members")).alias("columns"),
+    )
+    known = known.join(grid, "component").checkpoint()
+    bundle = F.when(F.col("columns") == 1, F.pmod(F.xxhash64("component"), F.lit(known.count() // BLOCK_SETS + 1))).otherwise(F.col("component"))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    member = bundle.alias("bundle"), "component", "part", "node"
+    left = known.where("part != main").select(*member, own("rows").alias("r"), every("columns").alias("c"), F.lit(0).alias("side"))
+    right = known.select(*member, every("rows").alias("r"), own("columns").alias("c"), F.lit(1).alias("side"))
+    # A member that is met on both sides of a block travels there once.
+    places = left.unionByName(right).groupBy("bundle", "r", "c", "component", "part", "node").agg(F.min("side").alias("side"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, group in rows.sort_values(["side", "node"]).groupby("component"):
+            whole = [np.asarray(x, np.int64).view(np.uint64) for x in group["shingles"]]
+            described = group["node"].to_numpy(), np.array([len(x) for x in whole]), np.array([_profile(x) for x in whole], object)
+            n_left = int((group["side"] == 0).sum())
+            found += _close_pairs(described, n_left, False, group["part"].to_numpy(), lambda a, b, sets=whole: _linked(sets[a], sets[b]))
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    sent = sets.join(broadcast_if_small(places, BROADCAST_ROWS // 2), "node")
+    return sent.groupBy("bundle", "r", "c").applyInPandas(compare, "a long, b long")
+
+
 def _linked(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets link."""
     common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
@@ -282,19 +330,12 @@ def _grouped(docs: DataFrame) -> DataFrame:
         F.first("profile").alias("profile"),
     ).checkpoint()
     regions = _regions(nodes, worded).checkpoint()
-    members = regions.where("near").select("pivot", "node")
-    apart = _block_pairs(regions.where("not near"), regions, nodes, around_pivots=True).checkpoint()
-    members = members.union(apart.where("near").select("a", "b")).distinct().checkpoint()
-    ordered = members.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
-    pairs = ordered.union(apart.where("not near").select("a", "b")).distinct().checkpoint()
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = _whole_sets(docs, nodes.select("node", "row").join(asked, "node", "left_semi")).checkpoint()
+    near = regions.where("near").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
+    pairs = near.union(_block_pairs(regions.where("not near"), regions, nodes)).distinct().checkpoint()
     groups = connected_components(pairs)
+    sets = _whole_sets(docs, nodes.select("node", "row").join(groups, "node", "left_semi")).checkpoint()
     links = _verified(pairs, sets, groups).checkpoint()
-    # Members that might have linked to their pivot but didn't are joined again with its other members.
-    linked = links.select(F.col("a").alias("pivot"), F.col("b").alias("node")).union(links.select("b", "a"))
-    again = _block_pairs(members.join(linked, ["pivot", "node"], "left_anti"), members, nodes, around_pivots=False).select("a", "b")
-    links = links.union(_verified(again.join(pairs, ["a", "b"], "left_anti"), sets, groups)).checkpoint()
+    links = links.union(_missing_links(links, sets, groups)).checkpoint()
     components = connected_components(links)
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
