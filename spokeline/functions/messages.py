encode_unkeyed_messages: decode each message once, in compiled code

Symptom: Encoding and decoding 2.5 million trip rows for two topics took 2,661 seconds of JVM CPU per GB of input.
Evidence: Each message was copied to its topics first, so the same JSON was parsed once per topic. The generated method that types the 12 fields was larger than the 8,000 bytes the JVM compiles, and 38 % of profile samples lay in it, interpreted.
Fix: A message is decoded before it is copied to the topics. The typed fields no longer test for a corrupt payload one by one, since its parsed fields are null already; this makes the method small enough to compile, for every query that decodes trips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1570 -> 682 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 159 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8491 -> 2930 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 235 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1494 -> 654 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 132 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -71,8 +71,12 @@ def _present(raw: Column) -> Column:
     return F.when(raw != _BARE_NAN, raw)
 
 
-def typed_trip_fields(parsed: Column, corrupt: Column) -> list:
-    """The 12 typed trip columns from parsed raw fields; all null when corrupt."""
+def typed_trip_fields(parsed: Column) -> list:
+    """The 12 typed trip columns from parsed raw fields; all null when those are null, as for a corrupt payload.
+
+    No test for a corrupt payload stands around each value: with it, the method
+    generated for the 12 columns grows past what the JVM compiles.
+    """
     out = []
     for c in TRIP_COLUMNS:
         raw = _present(parsed.getField(c))
@@ -82,5 +86,5 @@ def typed_trip_fields(parsed: Column, corrupt: Column) -> list:
             v = grouped_double(raw)
         else:
             v = raw
-        out.append(F.when(~corrupt, v).alias(c))
+        out.append(v.alias(c))
     return out

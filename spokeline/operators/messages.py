@@ -38,7 +38,8 @@ def unkeyed_messages(table: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
     """Paced-publisher messages: every row as a JSON object of all its columns, null key.
 
     Empty text cells are sent as null, the way a data-frame reader turns empty
-    cells into missing values.
+    cells into missing values. With ``topics`` None, each message comes once,
+    as ``key, value``, for the caller to ``fan_out``.
     """
     cols = [
         F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "string"
@@ -49,7 +50,7 @@ def unkeyed_messages(table: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
         json_value(F.struct(*cols)).alias("value"),
     )
-    return fan_out(encoded, topics).select("topic", "key", "value")
+    return encoded if topics is None else fan_out(encoded, topics).select("topic", "key", "value")
 
 
 def decode_trip_payload(messages: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
@@ -68,7 +69,7 @@ def decode_trip_payload(messages: DataFrame, keep=("topic", "partition", "offset
         *keep,
         utf8_text(F.col("key")).alias("key"),
         "corrupt",
-        *typed_trip_fields(F.col("_p"), F.col("corrupt")),
+        *typed_trip_fields(F.col("_p")),
     )
 
 

@@ -104,3 +104,25 @@ def test_messages_are_parsed_once(spark):
     for query in (messages.topic_fanout_gaps, messages.duplicate_deliveries, messages.latest_trip_per_id):
         plan = query(log)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json") <= 1
+
+
+def test_decoding_is_small_enough_to_be_compiled(spark):
+    # The JVM leaves methods of more than 8,000 bytes to its interpreter.
+    import contextlib
+    import io
+    import re
+
+    log = spark.range(3).selectExpr("'T' topic", "0 partition", "id offset", "binary('{}') key", "binary('{}') value")
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        messages.decode_messages(log).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue())]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_unkeyed_messages_are_decoded_before_they_are_copied(spark, scratch):
+    from spokeline.plans.messages import encode_unkeyed_messages
+
+    _raw(spark).write.parquet(f"{scratch}/trip_rows.parquet")
+    p = _plan(encode_unkeyed_messages(spark, scratch))
+    assert 0 <= p.index("Generate explode(") < p.index("from_json(")
