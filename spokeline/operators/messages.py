encode_keyed_messages: decode each message once, before it is copied to the topics

Symptom: Encoding valid trips and decoding them for two topics took 1,986 seconds of JVM CPU per GB of input.
Evidence: The plan copied each message to its topics below the JSON parser, so 5.0 million payloads were parsed for 2.5 million trips, and the work grew with the number of topics.
Fix: keyed_messages can return each message once, without a topic. The query decodes that and copies the decoded row to every topic.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1608 -> 887 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 142 -> 73 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10930 -> 4696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 303 -> 134 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1984 -> 1131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 175 -> 101 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,13 +25,15 @@ def keyed_messages(trips: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:
     """Ingest-publisher messages from typed trips (``operators.trips.parse_trips``).
 
     Key: the trip id as text, or ``None`` for a missing id. Value: JSON of the
-    12 typed fields with explicit nulls and unescaped non-ASCII text.
+    12 typed fields with explicit nulls and unescaped non-ASCII text. With
+    ``topics`` None, each message comes once, as ``key, value``, for the caller
+    to ``fan_out``.
     """
     encoded = trips.select(
         F.encode(F.coalesce(F.col("trip_id").cast("string"), F.lit("None")), "UTF-8").alias("key"),
         json_value(F.struct(*TRIP_COLUMNS)).alias("value"),
     )
-    return fan_out(encoded, topics).select("topic", "key", "value")
+    return encoded if topics is None else fan_out(encoded, topics).select("topic", "key", "value")
 
 
 def unkeyed_messages(table: DataFrame, topics=DEFAULT_TOPICS) -> DataFrame:

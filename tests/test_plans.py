@@ -120,9 +120,10 @@ def test_decoding_is_small_enough_to_be_compiled(spark):
     assert sizes and max(sizes) <= 8000
 
 
-def test_unkeyed_messages_are_decoded_before_they_are_copied(spark, scratch):
-    from spokeline.plans.messages import encode_unkeyed_messages
+def test_messages_are_decoded_before_they_are_copied(spark, scratch):
+    from spokeline.plans.messages import encode_keyed_messages, encode_unkeyed_messages
 
     _raw(spark).write.parquet(f"{scratch}/trip_rows.parquet")
-    p = _plan(encode_unkeyed_messages(spark, scratch))
-    assert 0 <= p.index("Generate explode(") < p.index("from_json(")
+    for query in (encode_keyed_messages, encode_unkeyed_messages):
+        p = _plan(query(spark, scratch))
+        assert 0 <= p.index("Generate explode(") < p.index("from_json(")
