@@ -66,6 +66,23 @@ def test_csv_read_uses_its_copy_of_the_text(spark, scratch):
     assert p.count("FileScan text") == 0 and "BroadcastHashJoin" in p
 
 
+def test_csv_lines_are_numbered_without_shuffling_them(spark, scratch):
+    import os
+
+    from spokeline.sources.csv import read_trip_csv
+
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/a.csv", "w") as f:
+        f.write(",".join(TRIP_COLUMNS) + "\n" + ",".join("1" for _ in TRIP_COLUMNS) + "\n")
+    # Without a size estimate below this limit, as for a large folder, the planner would shuffle the lines.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = _plan(read_trip_csv(spark, f"{scratch}/csv"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in p and "hashpartitioning" not in p
+
+
 def test_hourly_filter_reaches_the_scan(spark, scratch):
     from datetime import datetime
 
